@@ -97,3 +97,14 @@ def day_key_to_date(daydate: Column | str) -> Column:
         (d / 10000).cast("int"), ((d / 100) % 100).cast("int"), (d % 100).cast("int"),
         F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
     ).cast("date")
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime or text, independent of any time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as bigint."""
+    return F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), F.date_trunc("second", _col(ts)))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.plans import billing
 from reelhouse.plans import catalogue as cat
+from reelhouse.plans import lifecycle
 from reelhouse.plans import viewing
 from reelhouse.settings import DEFAULT, Settings
 from reelhouse.sources.feeds import Feeds
@@ -67,3 +69,82 @@ def series_activity(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def enriched_playback_logs(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     f = _feeds(spark, folder, settings)
     return viewing.enriched_playback_logs(f.playback_logs, f.device_inventory, f.entitlement_cancellations)
+
+
+# -- billing -------------------------------------------------------------------------------
+
+def billing_clean(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return billing.billing_clean(_feeds(spark, folder, settings).transactions)
+
+
+def fact_billing(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return billing.fact_billing(_feeds(spark, folder, settings).transactions)
+
+
+def monthly_billing_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return billing.monthly_billing_totals(fact_billing(spark, folder, settings))
+
+
+def payment_failure_rates(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return billing.payment_failure_rates(_feeds(spark, folder, settings).transactions)
+
+
+def payment_retry_recovery(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return billing.payment_retry_recovery(_feeds(spark, folder, settings).transactions)
+
+
+def ppv_purchases_by_title(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return billing.ppv_purchases_by_title(
+        _feeds(spark, folder, settings).transactions, latest_catalogue(spark, folder, Settings())
+    )
+
+
+def billing_entitlement_reconciliation(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return billing.billing_entitlement_reconciliation(
+        _feeds(spark, folder, settings).transactions, entitlement_history(spark, folder, settings)
+    )
+
+
+# -- lifecycle -----------------------------------------------------------------------------
+
+def households_first_seen(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return lifecycle.households_first_seen(_feeds(spark, folder, settings).households)
+
+
+def entitlement_history(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    f = _feeds(spark, folder, settings)
+    return lifecycle.entitlement_history(f.entitlements, f.entitlement_cancellations)
+
+
+def entitlements_first_seen(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return lifecycle.entitlements_first_seen(entitlement_history(spark, folder, settings))
+
+
+def entitlements_incremental(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    f = _feeds(spark, folder, settings)
+    return lifecycle.entitlements_incremental(f.entitlement_cancellations, f.households)
+
+
+def registration_events(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return lifecycle.registration_events(_feeds(spark, folder, settings).households)
+
+
+def subscription_starts(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return lifecycle.subscription_starts(entitlement_history(spark, folder, settings))
+
+
+def product_type_changes(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return lifecycle.product_type_changes(subscription_starts(spark, folder, settings))
+
+
+def subscription_end_events(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return lifecycle.subscription_end_events(entitlement_history(spark, folder, settings))
+
+
+def subscription_events(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return lifecycle.subscription_events(entitlement_history(spark, folder, settings))
+
+
+def fact_useractivity(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    f = _feeds(spark, folder, settings)
+    return lifecycle.fact_useractivity(f.households, entitlement_history(spark, folder, settings), settings)

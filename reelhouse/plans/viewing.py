@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.codes import code_from_labels, consumption_type, viewer_id
 from reelhouse.functions.timestamps import (
-    day_key, hour_key, month_key, parse_timestamp, whole_seconds_between, year_key,
+    day_key, hour_key, month_key, ntz_literal, parse_timestamp, whole_seconds_between, year_key,
 )
 from reelhouse.operators.relational import first_per_key, asc, desc
 from reelhouse.settings import DEFAULT, Settings
@@ -51,7 +51,7 @@ def completed_sessions(sessions: DataFrame, settings: Settings = DEFAULT) -> Dat
     end = parse_timestamp("end_timestamp")
     parsed = sessions.withColumns({"start_timestamp": start, "end_timestamp": end})
     return parsed.where(
-        (F.col("start_timestamp") > F.lit(settings.session_cutoff).cast("timestamp_ntz"))
+        (F.col("start_timestamp") > ntz_literal(settings.session_cutoff))
         & F.col("session_end_reason").isin(*settings.completed_reasons)
         & F.col("household_id").isNotNull()
     ).select(
