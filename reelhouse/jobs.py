@@ -12,6 +12,7 @@ from reelhouse.plans import billing
 from reelhouse.plans import catalogue as cat
 from reelhouse.plans import lifecycle
 from reelhouse.plans import viewing
+from reelhouse.quality import checks
 from reelhouse.settings import DEFAULT, Settings
 from reelhouse.sources.feeds import Feeds
 
@@ -148,3 +149,62 @@ def subscription_events(spark: SparkSession, folder: str, settings: Settings = D
 def fact_useractivity(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     f = _feeds(spark, folder, settings)
     return lifecycle.fact_useractivity(f.households, entitlement_history(spark, folder, settings), settings)
+
+
+# -- quality -------------------------------------------------------------------------------
+
+def useractivity_contract_report(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.useractivity_contract_report(fact_useractivity(spark, folder, settings))
+
+
+def playback_activity_contract_report(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.playback_activity_contract_report(playback_activity(spark, folder, settings))
+
+
+def catalogue_contract_report(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.catalogue_contract_report(fact_catalogue(spark, folder, settings))
+
+
+def useractivity_schema_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.useractivity_schema_check(fact_useractivity(spark, folder, settings))
+
+
+def playback_not_null_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.playback_not_null_check(playback_activity(spark, folder, settings))
+
+
+def playback_non_empty_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.playback_non_empty_check(playback_activity(spark, folder, settings))
+
+
+def playback_non_negative_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.playback_non_negative_check(playback_activity(spark, folder, settings))
+
+
+def useractivity_allowed_values_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.useractivity_allowed_values_check(fact_useractivity(spark, folder, settings))
+
+
+def origin_pattern_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.origin_pattern_check(playback_activity(spark, folder, settings), fact_catalogue(spark, folder, settings))
+
+
+def playback_id_format_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.playback_id_format_check(playback_activity(spark, folder, settings))
+
+
+def playback_date_key_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.playback_date_key_check(playback_activity(spark, folder, settings))
+
+
+def episode_title_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.episode_title_check(fact_catalogue(spark, folder, settings))
+
+
+def default_value_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                        max_share: float | None = None) -> DataFrame:
+    return checks.default_value_check(playback_activity(spark, folder, settings), max_share)
+
+
+def milliseconds_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return checks.milliseconds_check(playback_activity(spark, folder, settings))
