@@ -6,12 +6,14 @@ DataFrame; nothing is collected.  `folder` holds one `<feed>.parquet` per feed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import billing
 from reelhouse.plans import catalogue as cat
 from reelhouse.plans import lifecycle
-from reelhouse.plans import viewing
+from reelhouse.plans import feed_health, subscriptions, viewing, viewing_analytics as va
 from reelhouse.quality import checks
 from reelhouse.settings import DEFAULT, Settings
 from reelhouse.sources.feeds import Feeds
@@ -208,3 +210,135 @@ def default_value_check(spark: SparkSession, folder: str, settings: Settings = D
 
 def milliseconds_check(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     return checks.milliseconds_check(playback_activity(spark, folder, settings))
+
+
+# -- viewing analytics ---------------------------------------------------------------------
+
+def _sessions(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    return _feeds(spark, folder, settings).playback_sessions
+
+
+def _titles(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.latest_catalogue(Feeds(spark, folder).catalogue_assets)
+
+
+def daily_active_households(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.daily_active_households(_sessions(spark, folder, settings))
+
+
+def top_titles_daily(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.top_titles_daily(_sessions(spark, folder, settings), _titles(spark, folder))
+
+
+def hourly_viewing_by_device_type(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.hourly_viewing_by_device_type(_sessions(spark, folder, settings), settings)
+
+
+def completion_rate_by_content(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.completion_rate_by_content(_sessions(spark, folder, settings), _titles(spark, folder))
+
+
+def household_viewing_profile(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.household_viewing_profile(_sessions(spark, folder, settings), _titles(spark, folder))
+
+
+def genre_share_monthly(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.genre_share_monthly(_sessions(spark, folder, settings), _titles(spark, folder))
+
+
+def concurrent_streams_peak(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.concurrent_streams_peak(_sessions(spark, folder, settings))
+
+
+def approx_distinct_viewers(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.approx_distinct_viewers(_sessions(spark, folder, settings))
+
+
+def approx_watch_time_quantiles(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.approx_watch_time_quantiles(_sessions(spark, folder, settings), settings)
+
+
+def approx_heavy_titles(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.approx_heavy_titles(_sessions(spark, folder, settings))
+
+
+def stratified_session_sample(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                              fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return va.stratified_session_sample(_sessions(spark, folder, settings), fraction, seed)
+
+
+def unmapped_device_labels(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.unmapped_device_labels(_sessions(spark, folder, settings), settings)
+
+
+def viewing_per_plan_month(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return subscriptions.viewing_per_plan_month(playback_activity(spark, folder, settings))
+
+
+# -- subscription analytics ----------------------------------------------------------------
+
+def _span(spark: SparkSession, folder: str, settings: Settings) -> tuple[dt.date, dt.date]:
+    f = _feeds(spark, folder, settings)
+    return subscriptions.export_day_span(f.entitlements, f.entitlement_cancellations)
+
+
+def active_subscriptions_daily(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                               from_day: dt.date | None = None, to_day: dt.date | None = None) -> DataFrame:
+    if from_day is None or to_day is None:
+        lo, hi = _span(spark, folder, settings)
+        from_day, to_day = from_day or lo, to_day or hi
+    return subscriptions.active_subscriptions_daily(entitlement_history(spark, folder, settings), from_day, to_day)
+
+
+def monthly_churn(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                  from_month: dt.date | None = None, to_month: dt.date | None = None) -> DataFrame:
+    if from_month is None or to_month is None:
+        lo, hi = _span(spark, folder, settings)
+        from_month, to_month = from_month or lo, to_month or hi
+    return subscriptions.monthly_churn(entitlement_history(spark, folder, settings), from_month, to_month)
+
+
+def subscription_spells(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                        as_of: dt.date | None = None) -> DataFrame:
+    if as_of is None:
+        as_of = _span(spark, folder, settings)[1] + dt.timedelta(days=1)
+    return subscriptions.subscription_spells(entitlement_history(spark, folder, settings), as_of)
+
+
+def subscription_reactivations(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return subscriptions.subscription_reactivations(entitlement_history(spark, folder, settings))
+
+
+# -- feed health ---------------------------------------------------------------------------
+
+RAW_FEEDS = ["playback_sessions", "playback_logs", "entitlements", "entitlement_cancellations", "households",
+             "transactions", "device_inventory"]
+
+
+def repeated_feed_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    f = _feeds(spark, folder, settings)
+    return feed_health.repeated_feed_rows({name: getattr(f, name) for name in RAW_FEEDS})
+
+
+def late_arrivals(spark: SparkSession, folder: str, settings: Settings = DEFAULT, window_days: int = 0) -> DataFrame:
+    f = _feeds(spark, folder, settings)
+    return feed_health.late_arrivals({
+        "playback_sessions": (f.playback_sessions, "start_timestamp"),
+        "playback_logs": (f.playback_logs, "event_timestamp"),
+        "transactions": (f.transactions, "create_date"),
+    }, window_days)
+
+
+def orphan_sessions(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    f, every = _feeds(spark, folder, settings), Feeds(spark, folder)
+    return feed_health.orphan_sessions(f.playback_sessions, every.households, every.device_inventory, every.catalogue_assets)
+
+
+def cross_tenant_households(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    f = Feeds(spark, folder)
+    return feed_health.cross_tenant_households(f.households, f.playback_sessions)
+
+
+def shared_account_groups(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    f = Feeds(spark, folder)
+    return feed_health.shared_account_groups(f.playback_sessions, f.device_inventory, f.entitlements)

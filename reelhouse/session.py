@@ -32,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming state write below it.  It must be set by
     the cluster configuration; a job never invents a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     spark.sparkContext.setCheckpointDir(root)
