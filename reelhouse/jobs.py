@@ -9,14 +9,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans import billing
 from reelhouse.plans import catalogue as cat
 from reelhouse.plans import lifecycle
-from reelhouse.plans import feed_health, subscriptions, viewing, viewing_analytics as va
+from reelhouse.plans import dimensions, feed_health, refresh, subscriptions, viewing, viewing_analytics as va
 from reelhouse.quality import checks
 from reelhouse.settings import DEFAULT, Settings
-from reelhouse.sources.feeds import Feeds
+from reelhouse.schemas import schema_of
+from reelhouse.session import scratch_path
+from reelhouse.sources import csv, typed
+from reelhouse.sources.feeds import Feeds, read_feed
+from reelhouse.sources.sinks import partition_manifest, write_partitioned
 
 
 def _feeds(spark: SparkSession, folder: str, settings: Settings) -> Feeds:
@@ -342,3 +347,119 @@ def cross_tenant_households(spark: SparkSession, folder: str, settings: Settings
 def shared_account_groups(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     f = Feeds(spark, folder)
     return feed_health.shared_account_groups(f.playback_sessions, f.device_inventory, f.entitlements)
+
+
+# -- typed feeds, storage and refresh ------------------------------------------------------
+
+def _largest_tenant(df: DataFrame) -> str | None:
+    """The tenant holding most rows (ties: smallest id); one tiny aggregate."""
+    row = df.groupBy("brandid").count().orderBy(F.col("count").desc(), F.col("brandid").asc_nulls_last()).first()
+    return None if row is None else row["brandid"]
+
+
+def tenant_session_scan(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                        tenant: str | None = None) -> DataFrame:
+    """Every session row of one tenant, as each per-tenant run reads it (default: the largest tenant)."""
+    tenant = tenant or settings.tenant or _largest_tenant(read_feed(spark, folder, "playback_sessions"))
+    return read_feed(spark, folder, "playback_sessions", tenant)
+
+
+def typed_session_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return typed.typed_sessions(_feeds(spark, folder, settings).playback_sessions)[0]
+
+
+def typed_transaction_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return typed.typed_transactions(_feeds(spark, folder, settings).transactions)[0]
+
+
+def typed_household_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return typed.typed_households(_feeds(spark, folder, settings).households)[0]
+
+
+def vendor_document_load(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return typed.vendor_documents(_feeds(spark, folder, settings).vendor_documents)[0]
+
+
+def publish_typed_feed(spark: SparkSession, folder: str, feed: str, target: str, quarantine: str,
+                       settings: Settings = DEFAULT) -> None:
+    """Type one raw feed and write valid rows and quarantined rows, both partitioned by tenant and day."""
+    loaders = {
+        "playback_sessions": typed.typed_sessions,
+        "transactions": typed.typed_transactions,
+        "households": typed.typed_households,
+        "vendor_documents": typed.vendor_documents,
+    }
+    valid, bad = loaders[feed](getattr(_feeds(spark, folder, settings), feed))
+    write_partitioned(valid, target)
+    write_partitioned(bad, quarantine)
+
+
+def csv_feed_roundtrip(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                       path: str | None = None) -> DataFrame:
+    """Session exports written as comma-separated text and read back under the declared schema."""
+    path = path or scratch_path(spark, "sessions-csv")
+    csv.write_csv(_feeds(spark, folder, settings).playback_sessions, path)
+    return csv.read_csv(spark, path, schema_of("playback_sessions"))
+
+
+def billing_partition_manifest(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                               target: str | None = None) -> DataFrame:
+    """Write the billing fact partitioned by tenant and day; return row counts per partition as stored."""
+    target = target or scratch_path(spark, "fact-billing")
+    write_partitioned(fact_billing(spark, folder, settings), target)
+    return partition_manifest(spark, target)
+
+
+RESUMED_BILLING_COLUMNS = ["brandid", "daydate", "monthdate", "userid", "subscriptionid", "paymentmethod",
+                           "amountpublishercurrency", "amountsubscribercurrency"]
+
+
+def resumed_billing_refresh(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                            target: str | None = None) -> DataFrame:
+    """Write the billing fact for all days and read it back.
+
+    The write replaces exactly the partitions it produces and commits atomically, so a run
+    stopped midway and started again with the same parameters ends with the same table.
+    """
+    target = target or scratch_path(spark, "fact-billing")
+    write_partitioned(fact_billing(spark, folder, settings), target)
+    return spark.read.parquet(target).select(*RESUMED_BILLING_COLUMNS)
+
+
+def history_horizon(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                    end: dt.date | None = None, months: int = 24) -> DataFrame:
+    """Playback activity limited to `months` before the run's end date (default: last export day)."""
+    if end is None:
+        end = subscriptions.export_day_span(_feeds(spark, folder, settings).playback_sessions)[1]
+    return refresh.history_horizon(playback_activity(spark, folder, settings), end, months).select(
+        "userid", "contentid", "hourdate", "playbacktime", "brandid", "daydate"
+    )
+
+
+INCREMENTAL_COLUMNS = ["userid", "viewerid", "subscriptionid", "producttype", "hourdate", "contentid",
+                       "playbacktime", "brandid", "daydate"]
+
+
+def incremental_playback_refresh(spark: SparkSession, folder: str, target: str, tenant: str,
+                                 start: dt.date, end: dt.date, window_days: int = 0,
+                                 settings: Settings = DEFAULT) -> DataFrame:
+    """Date-range refresh of a stored playback activity table for one tenant."""
+    run = Settings(**{**settings.__dict__, "tenant": tenant})
+    table = refresh.refresh_partitions(spark, playback_activity(spark, folder, run), target, tenant, start, end, window_days)
+    return table.select(*INCREMENTAL_COLUMNS)
+
+
+# -- dimensions and state ------------------------------------------------------------------
+
+def household_dimension_history(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return dimensions.household_dimension(_feeds(spark, folder, settings).households).select(
+        *dimensions.HOUSEHOLD_DIMENSION_COLUMNS
+    )
+
+
+def subscription_state_upsert(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return dimensions.subscription_state(entitlement_history(spark, folder, settings))
+
+
+def device_latest_state(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return dimensions.device_latest_state(_feeds(spark, folder, settings).device_inventory, settings)
