@@ -108,3 +108,13 @@ def ntz_literal(value) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as bigint."""
     return F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), F.date_trunc("second", _col(ts)))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as bigint."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), _col(ts))
+
+
+def from_epoch_micros(us: Column) -> Column:
+    """TIMESTAMP_NTZ from microseconds since 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", us, ntz_literal("1970-01-01 00:00:00"))

@@ -22,6 +22,8 @@ from reelhouse.session import scratch_path
 from reelhouse.sources import csv, typed
 from reelhouse.sources.feeds import Feeds, read_feed
 from reelhouse.sources.sinks import partition_manifest, write_partitioned
+from reelhouse.streaming import jobs as streams
+from reelhouse.streaming.runner import feed_path_glob
 
 
 def _feeds(spark: SparkSession, folder: str, settings: Settings) -> Feeds:
@@ -463,3 +465,46 @@ def subscription_state_upsert(spark: SparkSession, folder: str, settings: Settin
 
 def device_latest_state(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     return dimensions.device_latest_state(_feeds(spark, folder, settings).device_inventory, settings)
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/checkpoint", f"{root}/table"
+
+
+def streaming_playback_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    ck, sink = _stream_dirs(spark, "playback-activity-stream")
+    f = _feeds(spark, folder, settings)
+    return streams.playback_activity_stream(
+        spark, feed_path_glob(folder, "playback_sessions"), f.entitlements, Feeds(spark, folder).catalogue_assets,
+        ck, sink, settings,
+    )
+
+
+def streaming_log_sessions(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    ck, sink = _stream_dirs(spark, "log-sessions-stream")
+    return streams.log_sessions_stream(spark, feed_path_glob(folder, "playback_logs"), ck, sink)
+
+
+def streaming_billing_dedup(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    ck, sink = _stream_dirs(spark, "billing-dedup-stream")
+    return streams.billing_dedup_stream(spark, feed_path_glob(folder, "transactions"), ck, sink)
+
+
+def streaming_subscription_starts(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    ck, sink = _stream_dirs(spark, "subscription-starts-stream")
+    return streams.subscription_starts_stream(
+        spark, feed_path_glob(folder, "entitlements"), feed_path_glob(folder, "entitlement_cancellations"), ck, sink
+    )
+
+
+def streaming_concurrent_viewers(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    ck, sink = _stream_dirs(spark, "concurrent-viewers-stream")
+    return streams.concurrent_viewers_stream(spark, feed_path_glob(folder, "playback_sessions"), ck, sink)
+
+
+def streaming_feed_quality(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    ck, sink = _stream_dirs(spark, "feed-quality-stream")
+    return streams.feed_quality_stream(spark, feed_path_glob(folder, "playback_sessions"), ck, sink)

@@ -77,7 +77,7 @@ def plan_lookup(entitlements: DataFrame, settings: Settings = DEFAULT) -> DataFr
     )
 
 
-def _sessions_with_plans(sessions: DataFrame, entitlements: DataFrame, settings: Settings) -> DataFrame:
+def sessions_with_plans(sessions: DataFrame, entitlements: DataFrame, settings: Settings) -> DataFrame:
     return completed_sessions(sessions, settings).join(
         plan_lookup(entitlements, settings), ["household_id", "daydate"], "left"
     )
@@ -90,13 +90,13 @@ def enriched_sessions(sessions: DataFrame, entitlements: DataFrame, settings: Se
     rows are kept once.
     """
     return (
-        _sessions_with_plans(sessions, entitlements, settings)
+        sessions_with_plans(sessions, entitlements, settings)
         .select(*ENRICHED_SESSION_COLUMNS, "module_type", "module_name")
         .distinct()
     )
 
 
-def _playback_rows(sessions_with_plans: DataFrame, catalogue: DataFrame, settings: Settings) -> DataFrame:
+def playback_rows(sessions_with_plans: DataFrame, catalogue: DataFrame, settings: Settings) -> DataFrame:
     cat = catalogue.select(
         F.col("contentid").alias("__cid"),
         F.col("epg_identifier").alias("channel"),
@@ -133,7 +133,7 @@ def fact_playbacks(
     sessions: DataFrame, entitlements: DataFrame, latest_catalogue: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
     """One row per completed session and plan, with catalogue fields, codes and event-day keys."""
-    rows = _playback_rows(_sessions_with_plans(sessions, entitlements, settings), latest_catalogue, settings)
+    rows = playback_rows(sessions_with_plans(sessions, entitlements, settings), latest_catalogue, settings)
     return rows.distinct()
 
 
