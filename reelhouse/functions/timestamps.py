@@ -20,32 +20,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _assemble(year: Column, month: Column, day: Column, parts: Column, first_time_part: int) -> Column:
-    hour = F.coalesce(F.get(parts, first_time_part).try_cast("int"), F.lit(0))
-    minute = F.coalesce(F.get(parts, first_time_part + 1).try_cast("int"), F.lit(0))
-    second = F.coalesce(F.get(parts, first_time_part + 2).try_cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)"))
-    return F.try_make_timestamp_ntz(year.try_cast("int"), month.try_cast("int"), day.try_cast("int"), hour, minute, second)
+def _parse(s: Column, allow_iso: bool) -> Column:
+    """One split and one regex test per format; every component read from the same split."""
+    parts = F.split(s, "[-/ :]")
+    day_first = s.rlike(DAY_FIRST_PATTERN)
+    if allow_iso:
+        iso = s.rlike(ISO_PATTERN)
+        year = F.when(iso, F.get(parts, 0)).when(day_first, F.get(parts, 2))
+        day = F.when(iso, F.get(parts, 2)).when(day_first, F.get(parts, 0))
+    else:
+        year = F.when(day_first, F.get(parts, 2))
+        day = F.when(day_first, F.get(parts, 0))
+    return F.try_make_timestamp_ntz(
+        year.try_cast("int"),
+        F.get(parts, 1).try_cast("int"),
+        day.try_cast("int"),
+        F.coalesce(F.get(parts, 3).try_cast("int"), F.lit(0)),
+        F.coalesce(F.get(parts, 4).try_cast("int"), F.lit(0)),
+        F.coalesce(F.get(parts, 5).try_cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)")),
+    )
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """Export time text to TIMESTAMP_NTZ; "NA", NULL and any other text give NULL."""
-    s = _col(c)
-    parts = F.split(s, "[-/ :]")
-    iso = _assemble(F.get(parts, 0), F.get(parts, 1), F.get(parts, 2), parts, 3)
-    day_first = _assemble(F.get(parts, 2), F.get(parts, 1), F.get(parts, 0), parts, 3)
-    return (
-        F.when(s.rlike(ISO_PATTERN), iso)
-        .when(s.rlike(DAY_FIRST_PATTERN), day_first)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    return _parse(_col(c), allow_iso=True)
 
 
 def parse_day_first(c: Column | str) -> Column:
     """`d/M/yyyy` text with an optional `H:mm:ss` part to TIMESTAMP_NTZ (catalogue dates)."""
-    s = _col(c)
-    parts = F.split(s, "[-/ :]")
-    day_first = _assemble(F.get(parts, 2), F.get(parts, 1), F.get(parts, 0), parts, 3)
-    return F.when(s.rlike(DAY_FIRST_PATTERN), day_first).otherwise(F.lit(None).cast("timestamp_ntz"))
+    return _parse(_col(c), allow_iso=False)
 
 
 def day_key(ts: Column | str) -> Column:

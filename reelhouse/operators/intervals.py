@@ -28,22 +28,31 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     ).drop("__reach", "__new")
 
 
-def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key: the greatest number of [start, end) intervals covering one instant, and that instant.
-
-    A sweep over +1/-1 events: ends sort before starts at the same instant, so touching
-    intervals do not overlap.  Returns keys, `peak` and `peak_at` (first instant reaching it).
+def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str, payload: str | None = None) -> DataFrame:
+    """Per key: the greatest number of [start, end) intervals covering one instant.
+
+    A sweep over +1/-1 events (ends sort before starts at the same instant, so touching
+    intervals do not overlap).  Returns keys, `peak`, `peak_at` (the first instant reaching
+    the peak) and, when `payload` is given, `peak_payloads`: distinct payload values among
+    the intervals covering `peak_at`.  Every step is a window over the same partitioning,
+    so the whole operator costs one shuffle.
     """
-    ev = df.select(*keys, F.col(start).alias("__t"), F.lit(1).alias("__d")).unionByName(
-        df.select(*keys, F.col(end).alias("__t"), F.lit(-1).alias("__d"))
-    )
-    w = Window.partitionBy(*keys).orderBy("__t", "__d").rowsBetween(Window.unboundedPreceding, 0)
-    running = ev.withColumn("__open", F.sum("__d").over(w))
-    peak = running.groupBy(*keys).agg(F.max("__open").alias("peak"))
-    first = (
-        running.join(peak, list(keys))
-        .where(F.col("__open") == F.col("peak"))
-        .groupBy(*keys, "peak")
-        .agg(F.min("__t").alias("peak_at"))
+    cols = [*keys, F.col(start).alias("__s"), F.col(end).alias("__e")]
+    cols.append((F.col(payload) if payload else F.lit(None)).alias("__p"))
+    # One pass over the intervals emits both sweep events.
+    edges = F.explode(F.array(
+        F.struct(F.col("__s").alias("t"), F.lit(1).alias("d")),
+        F.struct(F.col("__e").alias("t"), F.lit(-1).alias("d")),
+    ))
+    ev = df.select(*cols).select("*", edges.alias("__ev")).select(
+        *keys, F.col("__ev.t").alias("__t"), F.col("__ev.d").alias("__d"), "__s", "__e", "__p"
     )
-    return first
+    group = Window.partitionBy(*keys)
+    sweep = group.orderBy("__t", "__d").rowsBetween(Window.unboundedPreceding, 0)
+    ev = ev.withColumn("__open", F.sum("__d").over(sweep))
+    ev = ev.withColumn("peak", F.max("__open").over(group))
+    ev = ev.withColumn("peak_at", F.min(F.when(F.col("__open") == F.col("peak"), F.col("__t"))).over(group))
+    covering = (F.col("__d") == 1) & (F.col("__s") <= F.col("peak_at")) & (F.col("__e") > F.col("peak_at"))
+    ev = ev.withColumn("peak_payloads", F.size(F.collect_set(F.when(covering, F.col("__p"))).over(group)))
+    first = ev.withColumn("__rn", F.row_number().over(group.orderBy("__t", "__d"))).where(F.col("__rn") == 1)
+    return first.select(*keys, "peak", "peak_at", *(["peak_payloads"] if payload else []))

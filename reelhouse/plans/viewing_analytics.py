@@ -23,9 +23,10 @@ def valid_sessions(sessions: DataFrame) -> DataFrame:
     parsed = sessions.distinct().withColumns(
         {"st": parse_timestamp("start_timestamp"), "et": parse_timestamp("end_timestamp")}
     )
+    # `et >= st` is NULL when either time is unparsed, so it also drops those rows; one
+    # comparison keeps the parse from being inlined into the pushed-down filter many times.
     return parsed.where(
-        F.col("household_id").isNotNull() & (F.col("household_id") != F.lit("NA"))
-        & F.col("st").isNotNull() & F.col("et").isNotNull() & (F.col("et") >= F.col("st"))
+        F.col("household_id").isNotNull() & (F.col("household_id") != F.lit("NA")) & (F.col("et") >= F.col("st"))
     ).withColumns({
         "day": to_day("st"),
         "watch_seconds": whole_seconds_between("st", "et"),
@@ -123,11 +124,9 @@ def concurrent_streams_peak(sessions: DataFrame) -> DataFrame:
     """Greatest number of simultaneous sessions per household and start day, with devices at the peak."""
     valid = valid_sessions(sessions).where(F.col("et") > F.col("st"))
     keys = ["brandid", "household_id", "day"]
-    peaks = peak_overlap(valid, keys, "st", "et")
-    at_peak = valid.join(peaks, keys).where((F.col("st") <= F.col("peak_at")) & (F.col("et") > F.col("peak_at")))
-    devices = at_peak.groupBy(*keys).agg(F.count_distinct("device").alias("peak_devices"))
-    return peaks.join(devices, keys, "left").select(
-        *keys, F.col("peak").cast("bigint").alias("peak"), F.coalesce("peak_devices", F.lit(0)).alias("peak_devices")
+    peaks = peak_overlap(valid, keys, "st", "et", payload="device")
+    return peaks.select(
+        *keys, F.col("peak").cast("bigint").alias("peak"), F.col("peak_payloads").cast("bigint").alias("peak_devices")
     )
 
 
