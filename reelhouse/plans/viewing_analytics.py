@@ -19,15 +19,20 @@ from reelhouse.settings import DEFAULT, Settings
 
 
 def valid_sessions(sessions: DataFrame) -> DataFrame:
-    """Distinct sessions with parsed `st`/`et`, end not before start, and a household."""
-    parsed = sessions.distinct().withColumns(
-        {"st": parse_timestamp("start_timestamp"), "et": parse_timestamp("end_timestamp")}
-    )
-    # `et >= st` is NULL when either time is unparsed, so it also drops those rows; one
-    # comparison keeps the parse from being inlined into the pushed-down filter many times.
-    return parsed.where(
-        F.col("household_id").isNotNull() & (F.col("household_id") != F.lit("NA")) & (F.col("et") >= F.col("st"))
-    ).withColumns({
+    """Distinct sessions with parsed `st`/`et`, end not before start, and a household.
+
+    The parsed times are grouping keys of the de-duplicating aggregate, so each time text
+    is parsed once, on the map side.  The time comparison is guarded by the aggregate's
+    copy count, which keeps Catalyst from pushing it below the aggregate and inlining the
+    parse into the filter again.
+    """
+    known = sessions.where(F.col("household_id").isNotNull() & (F.col("household_id") != F.lit("NA")))
+    distinct = known.groupBy(
+        *sessions.columns,
+        parse_timestamp("start_timestamp").alias("st"),
+        parse_timestamp("end_timestamp").alias("et"),
+    ).agg(F.count(F.lit(1)).alias("__copies"))
+    return distinct.where(F.when(F.col("__copies") > 0, F.col("et") >= F.col("st"))).drop("__copies").withColumns({
         "day": to_day("st"),
         "watch_seconds": whole_seconds_between("st", "et"),
         "device": device_of("device_id", "device_udid"),
