@@ -107,8 +107,7 @@ def schema_check(df: DataFrame, contract: TableContract) -> DataFrame:
     for c in df.columns:
         rows.append(schema_row(c, "covered", 1, c not in contract.columns))
         rows.append(schema_row(c, "nameFormat", 1, not NAME_PATTERN.match(c)))
-    # A one-row frame derived from the table carries the constant rows.
-    return evaluate(df.limit(0), [], rows)
+    return evaluate(df, [], rows)
 
 
 def default_value_report(df: DataFrame, columns: Sequence[str], default: str = "NA",
