@@ -1,9 +1,11 @@
 """Parsing of export time text and the warehouse date keys.
 
 Feeds mix `2021-12-01 9:05:03`, zero-padded ISO, ISO with a fraction, day-first
-`1/12/2021 9:05:03` and date-only text.  Everything is parsed into
-TIMESTAMP_NTZ from its components, so the result never depends on the session
-time zone and impossible dates (31 February) give NULL instead of an error.
+`1/12/2021 9:05:03` and date-only text.  A regex guard accepts exactly these shapes,
+day-first text is reordered into ISO order, and `try_cast` to TIMESTAMP_NTZ does the rest:
+the result never depends on the session time zone, impossible dates (31 February) give
+NULL instead of an error, and the expression stays small enough to run cheaply even where
+Catalyst inlines it into a pushed-down filter.
 """
 
 from __future__ import annotations
@@ -14,41 +16,28 @@ from pyspark.sql import functions as F
 _TIME = r"( \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,9})?)?"
 ISO_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME + "$"
 DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME + "$"
+_DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse(s: Column, allow_iso: bool) -> Column:
-    """One split and one regex test per format; every component read from the same split."""
-    parts = F.split(s, "[-/ :]")
-    day_first = s.rlike(DAY_FIRST_PATTERN)
-    if allow_iso:
-        iso = s.rlike(ISO_PATTERN)
-        year = F.when(iso, F.get(parts, 0)).when(day_first, F.get(parts, 2))
-        day = F.when(iso, F.get(parts, 2)).when(day_first, F.get(parts, 0))
-    else:
-        year = F.when(day_first, F.get(parts, 2))
-        day = F.when(day_first, F.get(parts, 0))
-    return F.try_make_timestamp_ntz(
-        year.try_cast("int"),
-        F.get(parts, 1).try_cast("int"),
-        day.try_cast("int"),
-        F.coalesce(F.get(parts, 3).try_cast("int"), F.lit(0)),
-        F.coalesce(F.get(parts, 4).try_cast("int"), F.lit(0)),
-        F.coalesce(F.get(parts, 5).try_cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)")),
-    )
+def _iso_order(s: Column) -> Column:
+    return F.regexp_replace(s, _DAY_FIRST_DATE, "$3-$2-$1")
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """Export time text to TIMESTAMP_NTZ; "NA", NULL and any other text give NULL."""
-    return _parse(_col(c), allow_iso=True)
+    s = _col(c)
+    text = F.when(s.rlike(ISO_PATTERN), s).when(s.rlike(DAY_FIRST_PATTERN), _iso_order(s))
+    return text.try_cast("timestamp_ntz")
 
 
 def parse_day_first(c: Column | str) -> Column:
     """`d/M/yyyy` text with an optional `H:mm:ss` part to TIMESTAMP_NTZ (catalogue dates)."""
-    return _parse(_col(c), allow_iso=False)
+    s = _col(c)
+    return F.when(s.rlike(DAY_FIRST_PATTERN), _iso_order(s)).try_cast("timestamp_ntz")
 
 
 def day_key(ts: Column | str) -> Column:
