@@ -316,6 +316,16 @@ def subscription_reactivations(spark: SparkSession, folder: str, settings: Setti
     return subscriptions.subscription_reactivations(entitlement_history(spark, folder, settings))
 
 
+def viewing_before_churn(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return subscriptions.viewing_before_churn(
+        entitlement_history(spark, folder, settings), va.valid_sessions(_sessions(spark, folder, settings))
+    )
+
+
+def plan_moves(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return subscriptions.plan_moves(entitlement_history(spark, folder, settings))
+
+
 # -- feed health ---------------------------------------------------------------------------
 
 RAW_FEEDS = ["playback_sessions", "playback_logs", "entitlements", "entitlement_cancellations", "households",

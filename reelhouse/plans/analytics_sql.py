@@ -244,3 +244,29 @@ SELECT household_id, list_sort(list(DISTINCT brandid)) AS tenants, CAST(count(DI
   count(DISTINCT brandid) FILTER (WHERE feed = 's') > 1 AS in_sessions
 FROM u GROUP BY household_id HAVING count(DISTINCT brandid) >= 2
 """
+
+
+VIEWING_BEFORE_CHURN_SQL = f"""
+WITH d AS (
+  SELECT household_id, CAST(st AS DATE) AS day, sum({secs_between('st', 'et')}) AS ws FROM {_V} GROUP BY ALL
+), e AS (SELECT * FROM {_SPANS} WHERE end_day IS NOT NULL)
+SELECT e.household_id, e.module_id, e.create_date, e.brandid, e.module_name, e.end_day,
+  CAST(coalesce(sum(d.ws) FILTER (WHERE d.day >= e.end_day - 28), 0) AS BIGINT) AS last_seconds,
+  CAST(coalesce(sum(d.ws) FILTER (WHERE d.day < e.end_day - 28), 0) AS BIGINT) AS prior_seconds,
+  CASE WHEN coalesce(sum(d.ws) FILTER (WHERE d.day < e.end_day - 28), 0) > 0
+    THEN coalesce(sum(d.ws) FILTER (WHERE d.day >= e.end_day - 28), 0)
+       / sum(d.ws) FILTER (WHERE d.day < e.end_day - 28) END AS viewing_change
+FROM e LEFT JOIN d ON d.household_id = e.household_id AND d.day >= e.end_day - 56 AND d.day < e.end_day
+GROUP BY e.household_id, e.module_id, e.create_date, e.brandid, e.module_name, e.end_day
+"""
+
+PLAN_MOVES_SQL = f"""
+WITH s AS (
+  SELECT *, lag(module_name) OVER w AS from_plan, row_number() OVER w AS rk
+  FROM {_SPANS} WHERE start_day IS NOT NULL
+  WINDOW w AS (PARTITION BY household_id ORDER BY create_date, module_id NULLS FIRST)
+)
+SELECT brandid, strftime(start_day, '%Y%m') || '01' AS monthdate, from_plan, module_name AS to_plan,
+  count(*) AS moves, count(DISTINCT household_id) AS households
+FROM s WHERE rk > 1 GROUP BY ALL
+"""

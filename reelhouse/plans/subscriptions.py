@@ -203,3 +203,46 @@ def export_day_span(*feeds: DataFrame) -> tuple[dt.date, dt.date]:
         today = dt.date.today()
         return today, today
     return min(lows), max(highs)
+
+
+CHURN_WINDOW_DAYS = 28
+
+
+def viewing_before_churn(history: DataFrame, valid_sessions: DataFrame, days: int = CHURN_WINDOW_DAYS) -> DataFrame:
+    """Household viewing in the `days` before each subscription ended, against the `days` before that.
+
+    Viewing is first reduced to one row per household and day; each ended key is expanded
+    into its 2 x `days` preceding days only, so the join grows with keys times a constant,
+    never with a household's full history.
+    """
+    daily = valid_sessions.groupBy("household_id", "day").agg(F.sum("watch_seconds").alias("__ws"))
+    ended = subscription_spans(history).where(F.col("end_day").isNotNull())
+    offsets = ended.select(
+        "household_id", "module_id", "create_date", "brandid", "module_name", "end_day",
+        F.explode(F.sequence(F.lit(1), F.lit(2 * days))).alias("__back"),
+    ).withColumn("day", F.date_sub(F.col("end_day"), F.col("__back")))
+    joined = offsets.join(daily, ["household_id", "day"], "left")
+    recent = F.col("__back") <= F.lit(days)
+    out = joined.groupBy("household_id", "module_id", "create_date", "brandid", "module_name", "end_day").agg(
+        F.coalesce(F.sum(F.when(recent, F.col("__ws"))), F.lit(0)).cast("bigint").alias("last_seconds"),
+        F.coalesce(F.sum(F.when(~recent, F.col("__ws"))), F.lit(0)).cast("bigint").alias("prior_seconds"),
+    )
+    return out.withColumn(
+        "viewing_change", F.when(F.col("prior_seconds") > 0, F.col("last_seconds") / F.col("prior_seconds"))
+    )
+
+
+def plan_moves(history: DataFrame) -> DataFrame:
+    """Moves from one plan to the household's next plan, counted per tenant, month and plan pair.
+
+    A household's subscription keys are ordered by create date (then plan id); each key
+    after the first is a move from the previous key's plan, dated by its create month.
+    """
+    spans = subscription_spans(history).where(F.col("start_day").isNotNull())
+    w = Window.partitionBy("household_id").orderBy("create_date", F.col("module_id").asc_nulls_first())
+    ranked = spans.withColumns({"from_plan": F.lag("module_name").over(w), "__rank": F.row_number().over(w)})
+    moves = ranked.where(F.col("__rank") > 1)
+    return moves.groupBy(
+        "brandid", F.date_format("start_day", "yyyyMM'01'").alias("monthdate"), "from_plan",
+        F.col("module_name").alias("to_plan"),
+    ).agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("household_id").alias("households"))

@@ -29,6 +29,8 @@ NAMES = [
     "late_arrivals",
     "orphan_sessions",
     "cross_tenant_households",
+    "viewing_before_churn",
+    "plan_moves",
 ]
 
 
