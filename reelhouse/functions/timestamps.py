@@ -40,24 +40,35 @@ def parse_day_first(c: Column | str) -> Column:
     return F.when(s.rlike(DAY_FIRST_PATTERN), _iso_order(s)).try_cast("timestamp_ntz")
 
 
+# Keys and durations are built from calendar fields (year, month, day, hour, minute,
+# second), which TIMESTAMP_NTZ carries without a zone, so no result depends on the
+# session time zone or its daylight-saving gaps.
+
+def _ymd(ts: Column) -> Column:
+    return F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)
+
+
 def day_key(ts: Column | str) -> Column:
     """yyyyMMdd as int."""
-    return F.date_format(_col(ts), "yyyyMMdd").cast("int")
+    return _ymd(_col(ts)).cast("int")
 
 
 def hour_key(ts: Column | str) -> Column:
     """yyyyMMddHH text."""
-    return F.date_format(_col(ts), "yyyyMMddHH")
+    t = _col(ts)
+    return F.when(t.isNotNull(), F.format_string("%08d%02d", _ymd(t), F.hour(t)))
 
 
 def month_key(ts: Column | str) -> Column:
     """yyyyMM01 text."""
-    return F.date_format(_col(ts), "yyyyMM'01'")
+    t = _col(ts)
+    return F.when(t.isNotNull(), F.format_string("%04d%02d01", F.year(t), F.month(t)))
 
 
 def year_key(ts: Column | str) -> Column:
     """yyyy0101 text."""
-    return F.date_format(_col(ts), "yyyy'0101'")
+    t = _col(ts)
+    return F.when(t.isNotNull(), F.format_string("%04d0101", F.year(t)))
 
 
 def keys_from_day_key(daydate: Column | str) -> dict[str, Column]:
@@ -70,11 +81,35 @@ def keys_from_day_key(daydate: Column | str) -> dict[str, Column]:
     }
 
 
+def _epoch_day() -> Column:
+    return F.lit("1970-01-01").cast("date")
+
+
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as bigint."""
+    t = _col(ts)
+    return F.datediff(F.to_date(t), _epoch_day()).cast("bigint") * F.lit(86400) + _second_of_day(t)
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
-    """end minus start in whole epoch seconds (each side truncated first); negative kept."""
-    return F.timestamp_diff(
-        "SECOND", F.date_trunc("second", _col(start)), F.date_trunc("second", _col(end))
-    )
+    """end minus start in whole epoch seconds (fractions dropped on each side); negative kept."""
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as bigint."""
+    t = _col(ts)
+    whole = F.datediff(F.to_date(t), _epoch_day()).cast("bigint") * F.lit(86400) + F.hour(t) * 3600 + F.minute(t) * 60
+    return whole * F.lit(1_000_000) + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+
+
+def from_epoch_micros(us: Column) -> Column:
+    """TIMESTAMP_NTZ from microseconds since 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", us, ntz_literal("1970-01-01 00:00:00"))
 
 
 def to_day(ts: Column | str) -> Column:
@@ -85,28 +120,11 @@ def to_day(ts: Column | str) -> Column:
 def day_key_to_date(daydate: Column | str) -> Column:
     """yyyyMMdd int to a DATE, NULL when it names no real day."""
     d = _col(daydate)
-    return F.try_make_timestamp_ntz(
-        (d / 10000).cast("int"), ((d / 100) % 100).cast("int"), (d % 100).cast("int"),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
-    ).cast("date")
+    text = F.format_string("%04d-%02d-%02d", (d / 10000).cast("int"), ((d / 100) % 100).cast("int"), (d % 100).cast("int"))
+    return F.when(d.between(1, 99991231), text).try_cast("date")
 
 
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a datetime or text, independent of any time zone."""
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return F.lit(text).cast("timestamp_ntz")
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as bigint."""
-    return F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), F.date_trunc("second", _col(ts)))
-
-
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, as bigint."""
-    return F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), _col(ts))
-
-
-def from_epoch_micros(us: Column) -> Column:
-    """TIMESTAMP_NTZ from microseconds since 1970-01-01 00:00:00."""
-    return F.timestamp_add("MICROSECOND", us, ntz_literal("1970-01-01 00:00:00"))

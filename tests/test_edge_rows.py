@@ -143,3 +143,17 @@ def test_command_line_writes_and_refreshes(spark, small_folder, scratch_dir):
     main(["fact_billing", "--exports", small_folder, "--output", out, "--tenant", tenant,
           "--start", "2021-01-01", "--end", "2030-01-01"])
     assert spark.read.parquet(out).count() == full
+
+
+def test_keys_and_durations_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame([("2022-03-13 02:30:00", "2022-03-13 03:30:00"), ("2021-11-07 01:30:00", "2021-11-07 02:30:00")],
+                               "a string, b string")
+    a, b = parse_timestamp("a"), parse_timestamp("b")
+    cols = [hour_key(a), day_key(a), whole_seconds_between(a, b), epoch_seconds(a)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = [tuple(r) for r in df.select(*cols).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shifted == [("2022031302", 20220313, 3600, 1647138600), ("2021110701", 20211107, 3600, 1636248600)]
