@@ -53,22 +53,25 @@ def day_key(ts: Column | str) -> Column:
     return _ymd(_col(ts)).cast("int")
 
 
+def _digits(n: Column, width: int) -> Column:
+    return F.lpad(n.cast("string"), width, "0")
+
+
 def hour_key(ts: Column | str) -> Column:
     """yyyyMMddHH text."""
     t = _col(ts)
-    return F.when(t.isNotNull(), F.format_string("%08d%02d", _ymd(t), F.hour(t)))
+    return _digits(_ymd(t).cast("bigint") * 100 + F.hour(t), 10)
 
 
 def month_key(ts: Column | str) -> Column:
     """yyyyMM01 text."""
     t = _col(ts)
-    return F.when(t.isNotNull(), F.format_string("%04d%02d01", F.year(t), F.month(t)))
+    return _digits(F.year(t) * 10000 + F.month(t) * 100 + 1, 8)
 
 
 def year_key(ts: Column | str) -> Column:
     """yyyy0101 text."""
-    t = _col(ts)
-    return F.when(t.isNotNull(), F.format_string("%04d0101", F.year(t)))
+    return _digits(F.year(_col(ts)) * 10000 + 101, 8)
 
 
 def keys_from_day_key(daydate: Column | str) -> dict[str, Column]:
@@ -120,8 +123,9 @@ def to_day(ts: Column | str) -> Column:
 def day_key_to_date(daydate: Column | str) -> Column:
     """yyyyMMdd int to a DATE, NULL when it names no real day."""
     d = _col(daydate)
-    text = F.format_string("%04d-%02d-%02d", (d / 10000).cast("int"), ((d / 100) % 100).cast("int"), (d % 100).cast("int"))
-    return F.when(d.between(1, 99991231), text).try_cast("date")
+    text = _digits(d, 8)
+    iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when(d.between(1, 99991231), iso).try_cast("date")
 
 
 def ntz_literal(value) -> Column:
