@@ -8,26 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Label rows with the island of overlapping or touching [start, end) date intervals.
-
-    Adds `island_start` (the island's first start).  An interval opens a new island when
-    every interval of its key that starts strictly earlier has ended before it starts.
-    Both steps use RANGE frames over the start day, so rows with equal starts always get
-    the same answer whatever order the sort leaves them in.
-    """
-    day = F.unix_date(F.col(start))
-    by_day = Window.partitionBy(*keys).orderBy(day)
-    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    marked = df.withColumn("__reach", F.max(end).over(earlier)).withColumn(
-        "__new", F.col("__reach").isNull() | (F.col(start) > F.col("__reach"))
-    )
-    upto = by_day.rangeBetween(Window.unboundedPreceding, 0)
-    return marked.withColumn(
-        "island_start", F.max(F.when(F.col("__new"), F.col(start))).over(upto)
-    ).drop("__reach", "__new")
-
-
 def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str, payload: str | None = None) -> DataFrame:
     """Per key: the greatest number of [start, end) intervals covering one instant.
 
@@ -56,3 +36,50 @@ def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str, paylo
     ev = ev.withColumn("peak_payloads", F.size(F.collect_set(F.when(covering, F.col("__p"))).over(group)))
     first = ev.withColumn("__rn", F.row_number().over(group.orderBy("__t", "__d"))).where(F.col("__rn") == 1)
     return first.select(*keys, "peak", "peak_at", *(["peak_payloads"] if payload else []))
+
+
+def island_starts(df: DataFrame, keys: Sequence[str], start: str, end: str, slice_days: int = 366) -> DataFrame:
+    """Each [start, end) date interval (with all its columns) plus `island_start`: the first
+    day of its island of overlapping or touching intervals.
+
+    A sweep of +1/-1 events ordered within (key, time slice): a start that finds no interval
+    open opens an island.  The open count and the latest island start are carried into each
+    slice from per-slice summaries (a few rows per key and slice), so a key holding a third
+    of all intervals is spread over as many tasks as it has slices.  At equal days starts
+    sort before ends, so touching intervals join one island.  Start events carry the
+    interval's columns, so no join back to the input is needed.
+    """
+    keys = list(keys)
+    payload = [c for c in df.columns if c not in keys]
+    edges = F.explode(F.array(
+        F.struct(F.col(start).alias("d"), F.lit(1).alias("delta")),
+        F.struct(F.col(end).alias("d"), F.lit(-1).alias("delta")),
+    ))
+    ev = df.select(*keys, *payload, edges.alias("__e")).select(
+        *keys, *payload, F.col("__e.d").alias("__d"), F.col("__e.delta").alias("__delta")
+    ).withColumn("__slice", F.floor(F.unix_date(F.col("__d")) / F.lit(slice_days)))
+    by_slice = Window.partitionBy(*keys).orderBy("__slice")
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    net = ev.groupBy(*keys, "__slice").agg(F.sum("__delta").alias("__net"))
+    net = net.withColumn("__open_in", F.coalesce(F.sum("__net").over(before), F.lit(0)))
+    ev = _join_slice(ev, net, keys, ["__open_in"])
+    local = Window.partitionBy(*keys, "__slice").orderBy(F.col("__d"), F.col("__delta").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    ev = ev.withColumn("__open", F.col("__open_in") + F.sum("__delta").over(local))
+    ev = ev.withColumn("__opens", (F.col("__delta") == 1) & (F.col("__open") - F.col("__delta") == 0))
+    ev = ev.withColumn("__local_start", F.max(F.when(F.col("__opens"), F.col("__d"))).over(local))
+    last = ev.groupBy(*keys, "__slice").agg(F.max(F.when(F.col("__opens"), F.col("__d"))).alias("__last_open"))
+    last = last.withColumn("__carried", F.max("__last_open").over(before))
+    ev = _join_slice(ev, last, keys, ["__carried"])
+    return ev.where(F.col("__delta") == 1).select(
+        *keys, *payload, F.coalesce(F.col("__local_start"), F.col("__carried")).alias("island_start")
+    )
+
+
+def _join_slice(rows: DataFrame, summary: DataFrame, keys: Sequence[str], take: Sequence[str]) -> DataFrame:
+    renamed = summary.select(*[F.col(k).alias(f"__j{i}") for i, k in enumerate(keys)],
+                             F.col("__slice").alias("__jslice"), *take)
+    cond = F.col("__slice") == F.col("__jslice")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__j{i}"))
+    return rows.join(renamed, cond, "left").drop(*[f"__j{i}" for i in range(len(keys))], "__jslice")

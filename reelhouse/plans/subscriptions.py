@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import day_key_to_date
-from reelhouse.operators.intervals import merge_intervals
+from reelhouse.operators.intervals import island_starts
 from reelhouse.operators.relational import desc, first_per_key
 
 KEY = ["household_id", "module_id", "create_date"]
@@ -115,7 +115,7 @@ def subscription_spells(history: DataFrame, as_of: dt.date) -> DataFrame:
         "brandid", "household_id", "module_id", "start_day",
         F.coalesce(F.col("end_day"), F.lit(as_of)).alias("stop"),
     ).where(F.col("stop") > F.col("start_day"))
-    islands = merge_intervals(spans, ["brandid", "household_id"], "start_day", "stop")
+    islands = island_starts(spans, ["brandid", "household_id"], "start_day", "stop")
     return islands.groupBy("brandid", "household_id", F.col("island_start").alias("spell_start")).agg(
         F.max("stop").alias("spell_end"),
         F.count_distinct("module_id").alias("plans"),

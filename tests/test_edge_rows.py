@@ -157,3 +157,29 @@ def test_keys_and_durations_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert shifted == [("2022031302", 20220313, 3600, 1647138600), ("2021110701", 20211107, 3600, 1636248600)]
+
+
+def test_islands_cross_slices_like_a_plain_merge(spark):
+    import random
+
+    from reelhouse.operators.intervals import island_starts
+    rng = random.Random(5)
+    rows = []
+    base = dt.date(2021, 1, 1)
+    # Made-up intervals for three keys, many crossing the two-day slices used below.
+    for key in ("a", "b", "c"):
+        for _ in range(40):
+            s = base + dt.timedelta(days=rng.randint(0, 120))
+            rows.append((key, s, s + dt.timedelta(days=rng.randint(1, 9))))
+    df = spark.createDataFrame(rows, "k string, s date, e date")
+    got = sorted((r.k, r.s, r.e, r.island_start) for r in island_starts(df, ["k"], "s", "e", slice_days=2).collect())
+    want = []
+    for key in ("a", "b", "c"):
+        spans = sorted((s, e) for k, s, e in rows if k == key)
+        start, reach = None, None
+        for s, e in spans:
+            if reach is None or s > reach:
+                start, reach = s, e
+            reach = max(reach, e)
+            want.append((key, s, e, start))
+    assert got == sorted(want)
