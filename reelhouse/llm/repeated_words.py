@@ -3,7 +3,8 @@
 A first pass counts word runs in count-min sketches, one for each task, merged by addition.
 Every 50-word window has one run that represents it (its smallest hash), and that run is at
 least as frequent as the window; so windows whose run is estimated to occur once are unique.
-Only the others are grouped exactly in the second pass.
+Only the others are grouped exactly in the second pass: first as stretches, rows of windows
+with one run, and window by window where different stretches share a run.
 """
 
 from __future__ import annotations
@@ -89,25 +90,56 @@ def sketch_runs(documents: DataFrame) -> Sketch:
 
 
 def _suspects(documents: DataFrame, sketch: Sketch) -> DataFrame:
-    """row, doc_id, at and hash of every window whose run may be repeated."""
+    """Stretches of windows whose run may be repeated.
+
+    row and doc_id, the run, where the first window starts and the one after the last would, a
+    hash of all words covered (`whole`), and the hash of every window.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(sketch.cells)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch(shared.value)
         for batch in text_batches(batches, limit=8 << 20):
-            rows, at, hashes = [], [], []
+            found = []
             for i, words in enumerate(_documents(batch)):
-                runs = RunHashes(words)
-                kept = np.flatnonzero(sketch.repeated(_representatives(runs)))
-                rows.append(np.full(len(kept), i))
-                at.append(kept.astype(np.int32))
-                hashes.append(runs.of(WINDOW)[kept].view(np.int64))
-            rows = pa.array(np.concatenate(rows))
-            yield pa.record_batch(
-                [batch.column("row").take(rows), batch.column("doc_id").take(rows), pa.array(np.concatenate(at)), pa.array(np.concatenate(hashes))],
-                ["row", "doc_id", "at", "window"])
-
-    return documents.mapInArrow(find, "row binary, doc_id long, at int, window long")
+                hashes = RunHashes(words)
+                runs = _representatives(hashes)
+                if not len(runs):
+                    continue
+                first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+                last = np.append(first[1:], len(runs))
+                again = sketch.repeated(runs[first])
+                windows = hashes.of(WINDOW)[np.repeat(again, last - first)]
+                first, last = first[again], last[again]
+                found.append((np.full(len(first), i), runs[first], first, last, hashes.between(first, last + WINDOW - 1), windows))
+            if not found:
+                continue
+            rows, runs, first, last, whole, windows = (np.concatenate(column) for column in zip(*found))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(last - first)]), pa.int32())
+            yield pa.record_batch([
+                batch.column("row").take(pa.array(rows)), batch.column("doc_id").take(pa.array(rows)), pa.array(runs.view(np.int64)),
+                pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(whole.view(np.int64)),
+                pa.ListArray.from_arrays(offsets, pa.array(windows.view(np.int64)))],
+                ["row", "doc_id", "run", "first", "last", "whole", "windows"])
+
+    return documents.mapInArrow(
+        find, "row binary, doc_id long, run long, first int, last int, whole long, windows array<long>")
+
+
+def _repeats(suspects: DataFrame) -> DataFrame:
+    """row, first and last: ranges of window starts that a document with a smaller id has too."""
+    earliest = suspects.groupBy("whole").agg(F.min("doc_id").alias("earliest"))
+    placed = suspects.join(earliest, "whole")
+    equal = placed.where(F.col("doc_id") > F.col("earliest")).select("row", "first", "last")
+    # Stretches that share a run but differ somewhere may still have windows in common; the
+    # earliest document of each speaks for all with the same stretch.
+    differing = suspects.groupBy("run").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b").select("run")
+    windows = placed.where(F.col("doc_id") == F.col("earliest")).join(differing, "run").select(
+        "row", "doc_id", "first", F.posexplode("windows").alias("at", "window"))
+    shared = windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    start = F.col("first") + F.col("at")
+    single = windows.join(shared.select("window", "a"), "window").where(F.col("doc_id") > F.col("a"))
+    return equal.unionByName(single.select("row", start.alias("first"), (start + 1).alias("last")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -119,23 +151,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     short texts lose nothing; a null text gives an empty one.
     """
     documents = documents.select(document_key().alias("row"), F.col("doc_id").cast("long"), "text")
-    suspects = stored(_suspects(documents, sketch_runs(documents)), "repeated-windows")
-    first = suspects.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    found = suspects.join(first.select("window", "first"), "window").where(F.col("doc_id") > F.col("first"))
-    cuts = found.groupBy("row").agg(F.collect_list("at").alias("cuts"))
+    suspects = stored(_suspects(documents, sketch_runs(documents)), "repeated-words")
+    cuts = _repeats(suspects).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             out = []
-            for text, starts in zip(batch.column("text"), batch.column("cuts")):
+            for text, spans in zip(batch.column("text"), batch.column("cuts")):
                 words = text.as_py().split()
-                if not starts.is_valid:
+                if not spans.is_valid:
                     out.append((len(words), 0, b" ".join(words)))
                     continue
                 change = np.zeros(len(words) + 1, np.int64)
-                starts = starts.values.to_numpy()
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + WINDOW, -1)
+                np.add.at(change, spans.values.field("first").to_numpy(), 1)
+                np.add.at(change, spans.values.field("last").to_numpy() + WINDOW - 1, -1)
                 kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
                 out.append((len(words), len(words) - len(kept), b" ".join([words[i] for i in kept.tolist()])))
             n, removed, kept = zip(*out)

@@ -39,6 +39,10 @@ class RunHashes:
         n = len(self.sums) - length
         return mixed((self.sums[length:] - self.sums[:n]) * self.back[:n]) if n > 0 else np.empty(0, np.uint64)
 
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash for the values from each start up to, but not including, its end."""
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every `width` consecutive values."""
