@@ -25,7 +25,7 @@ WINDOW = 50
 RUN = 25
 #: Rows of the sketch and cells in each.  A fuller sketch lets more windows into the exact pass.
 DEPTH = 3
-CELLS = 1 << 24
+CELLS = 1 << 25
 _SLICE = 1 << 19
 
 
@@ -128,13 +128,15 @@ def _suspects(documents: DataFrame, sketch: Sketch) -> DataFrame:
 
 def _repeats(suspects: DataFrame) -> DataFrame:
     """row, first and last: ranges of window starts that a document with a smaller id has too."""
-    earliest = suspects.groupBy("whole").agg(F.min("doc_id").alias("earliest"))
-    placed = suspects.join(earliest, "whole")
+    stretches = suspects.drop("windows")
+    earliest = stretches.groupBy("whole").agg(F.min("doc_id").alias("earliest"))
+    placed = stretches.join(earliest, "whole")
     equal = placed.where(F.col("doc_id") > F.col("earliest")).select("row", "first", "last")
     # Stretches that share a run but differ somewhere may still have windows in common; the
     # earliest document of each speaks for all with the same stretch.
-    differing = suspects.groupBy("run").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b").select("run")
-    windows = placed.where(F.col("doc_id") == F.col("earliest")).join(differing, "run").select(
+    differing = stretches.groupBy("run").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b").select("run")
+    unsure = placed.where(F.col("doc_id") == F.col("earliest")).join(differing, "run", "left_semi").select("row", "first")
+    windows = suspects.join(unsure, ["row", "first"], "left_semi").select(
         "row", "doc_id", "first", F.posexplode("windows").alias("at", "window"))
     shared = windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     start = F.col("first") + F.col("at")
