@@ -10,9 +10,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Digits with an optional sign, fraction and exponent; no type suffix, "NaN" or "Infinity".
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def as_double(c: Column | str) -> Column:
     """Number text to double; "NA" or any non-numeric text gives NULL."""
-    return _col(c).try_cast("double")
+    return F.when(_col(c).rlike(NUMBER_PATTERN), _col(c).try_cast("double"))
 
 
 def as_long(c: Column | str) -> Column:

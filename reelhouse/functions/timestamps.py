@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIME = r"( \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,9})?)?"
-ISO_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME + "$"
-DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME + "$"
+ISO_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME + r"\z"
+DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME + r"\z"
 _DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
 
 

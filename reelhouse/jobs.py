@@ -257,6 +257,10 @@ def concurrent_streams_peak(spark: SparkSession, folder: str, settings: Settings
     return va.concurrent_streams_peak(_sessions(spark, folder, settings))
 
 
+def title_retention(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return va.title_retention(_sessions(spark, folder, settings))
+
+
 def approx_distinct_viewers(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     return va.approx_distinct_viewers(_sessions(spark, folder, settings))
 
@@ -495,26 +499,27 @@ def streaming_playback_activity(spark: SparkSession, folder: str, settings: Sett
 
 def streaming_log_sessions(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     ck, sink = _stream_dirs(spark, "log-sessions-stream")
-    return streams.log_sessions_stream(spark, feed_path_glob(folder, "playback_logs"), ck, sink)
+    return streams.log_sessions_stream(spark, feed_path_glob(folder, "playback_logs"), ck, sink, settings.tenant)
 
 
 def streaming_billing_dedup(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     ck, sink = _stream_dirs(spark, "billing-dedup-stream")
-    return streams.billing_dedup_stream(spark, feed_path_glob(folder, "transactions"), ck, sink)
+    return streams.billing_dedup_stream(spark, feed_path_glob(folder, "transactions"), ck, sink, settings.tenant)
 
 
 def streaming_subscription_starts(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     ck, sink = _stream_dirs(spark, "subscription-starts-stream")
     return streams.subscription_starts_stream(
-        spark, feed_path_glob(folder, "entitlements"), feed_path_glob(folder, "entitlement_cancellations"), ck, sink
+        spark, feed_path_glob(folder, "entitlements"), feed_path_glob(folder, "entitlement_cancellations"), ck, sink,
+        settings.tenant,
     )
 
 
 def streaming_concurrent_viewers(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     ck, sink = _stream_dirs(spark, "concurrent-viewers-stream")
-    return streams.concurrent_viewers_stream(spark, feed_path_glob(folder, "playback_sessions"), ck, sink)
+    return streams.concurrent_viewers_stream(spark, feed_path_glob(folder, "playback_sessions"), ck, sink, settings.tenant)
 
 
 def streaming_feed_quality(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     ck, sink = _stream_dirs(spark, "feed-quality-stream")
-    return streams.feed_quality_stream(spark, feed_path_glob(folder, "playback_sessions"), ck, sink)
+    return streams.feed_quality_stream(spark, feed_path_glob(folder, "playback_sessions"), ck, sink, settings.tenant)

@@ -44,7 +44,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node with an edge to the smallest node id of its component.
 
     `edges` has string columns u and v.  Returns columns node, component.
@@ -53,15 +53,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     cur = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct()
     cur = cur.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
     seen = _fingerprint(cur)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(cur)).checkpoint()
         fp = _fingerprint(nxt)
         cur = nxt
         if fp == seen:
             break
         seen = fp
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged edges form stars: every node points to its component's smallest node.
     nbr = _both_ways(cur)
     roots = nbr.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))

@@ -126,7 +126,7 @@ _SPANS = f"""
   FROM h GROUP BY ALL
 ), l AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY household_id, module_id, create_date
-    ORDER BY daydate DESC NULLS LAST, module_name DESC NULLS LAST) rn FROM h) WHERE rn = 1
+    ORDER BY daydate DESC NULLS LAST, module_name DESC NULLS LAST, brandid DESC NULLS LAST) rn FROM h) WHERE rn = 1
 )
 SELECT l.household_id, l.module_id, l.create_date, l.brandid, l.module_name,
   CAST(l.create_date AS DATE) AS start_day, CAST(e.e AS DATE) AS end_day
@@ -182,7 +182,7 @@ FROM i GROUP BY brandid, household_id, isl
 """
 
 SUBSCRIPTION_REACTIVATIONS_SQL = f"""
-WITH s AS (SELECT * FROM {_SPANS} WHERE start_day IS NOT NULL),
+WITH s AS (SELECT * FROM {_SPANS}),
 c AS (
   SELECT a.household_id, a.module_id AS ended_module_id, a.create_date AS ended_create_date, a.end_day,
     b.module_id AS next_module_id, b.start_day AS next_start_day,
@@ -268,5 +268,5 @@ WITH s AS (
 )
 SELECT brandid, strftime(start_day, '%Y%m') || '01' AS monthdate, from_plan, module_name AS to_plan,
   count(*) AS moves, count(DISTINCT household_id) AS households
-FROM s WHERE rk > 1 GROUP BY ALL
+FROM s WHERE rk > 1 AND from_plan IS DISTINCT FROM module_name GROUP BY ALL
 """

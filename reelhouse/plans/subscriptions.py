@@ -22,7 +22,7 @@ KEY = ["household_id", "module_id", "create_date"]
 def subscription_spans(history: DataFrame) -> DataFrame:
     """One row per subscription key: start_day, end_day (NULL while open), brandid and module_name.
 
-    brandid and module_name come from the key's latest export (ties: greatest module_name).
+    brandid and module_name come from the key's latest export (ties: greatest module_name, then brandid).
     """
     rows = history.where(F.col("household_id").isNotNull())
     ends = rows.groupBy(*KEY).agg(
@@ -31,7 +31,7 @@ def subscription_spans(history: DataFrame) -> DataFrame:
             F.min(F.when(F.col("status") == F.lit("INACTIVE"), F.col("end_date"))),
         ).alias("__end")
     )
-    latest = first_per_key(rows, KEY, [desc("daydate"), desc("module_name")]).select(*KEY, "brandid", "module_name")
+    latest = first_per_key(rows, KEY, [desc("daydate"), desc("module_name"), desc("brandid")]).select(*KEY, "brandid", "module_name")
     ends = ends.select(*[F.col(k).alias(f"__{k}") for k in KEY], "__end")
     cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in KEY]
     return latest.join(ends, cond, "inner").select(
@@ -129,11 +129,11 @@ def subscription_reactivations(history: DataFrame, within_days: int = REACTIVATI
     """Ended keys whose household starts another key within `within_days` of the end.
 
     The successor is the household's next key by create day on or after the end day (ties:
-    smallest module_id).  It is found with `nth_value` over a window, not a self-join:
+    smallest module_id).  It is found with running values over a window, not a self-join:
     starts and ends are bucketed into `within_days`-wide slices and every start is copied
     into the slice before its own, so each window holds at most two slices of one household.
     """
-    spans = subscription_spans(history).where(F.col("start_day").isNotNull())
+    spans = subscription_spans(history)
     epoch = F.lit(dt.date(1970, 1, 1))
 
     def slice_of(c: str):
@@ -144,7 +144,7 @@ def subscription_reactivations(history: DataFrame, within_days: int = REACTIVATI
         F.col("module_id").alias("__mid"), F.col("create_date").alias("__cd"),
         "module_id", "create_date", "end_day",
     )
-    starts = spans.select(
+    starts = spans.where(F.col("start_day").isNotNull()).select(
         "household_id", F.explode(F.array(slice_of("start_day"), slice_of("start_day") - 1)).alias("__slice"),
         F.col("start_day").alias("__d"), F.lit(1).alias("__kind"),
         F.col("module_id").alias("__mid"), F.col("create_date").alias("__cd"),
@@ -153,15 +153,19 @@ def subscription_reactivations(history: DataFrame, within_days: int = REACTIVATI
     )
     w = (
         Window.partitionBy("household_id", "__slice")
-        .orderBy("__d", "__kind", F.col("__mid").asc_nulls_first(), F.col("__cd").asc_nulls_first())
-        .rowsBetween(1, Window.unboundedFollowing)
+        .orderBy(F.desc("__d"), F.desc("__kind"), F.col("__mid").desc_nulls_last(), F.col("__cd").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     cand = F.when(F.col("__kind") == 1, F.struct(F.col("__d").alias("d"), F.col("__mid").alias("mid"), F.col("__cd").alias("cd")))
-    found = ends.unionByName(starts).select(
-        "*",
-        F.nth_value(cand, 1, ignoreNulls=True).over(w).alias("__c1"),
-        F.nth_value(cand, 2, ignoreNulls=True).over(w).alias("__c2"),
-    ).where(F.col("__kind") == 0)
+    # Rows come latest first: the last start passed is the next one, and carries the one after it.
+    second = F.last(cand, ignorenulls=True).over(w)
+    both = F.when(F.col("__kind") == 1, F.struct(cand.alias("c1"), F.col("__second").alias("c2")))
+    found = (
+        ends.unionByName(starts).withColumn("__second", second)
+        .withColumn("__both", F.last(both, ignorenulls=True).over(w))
+        .where(F.col("__kind") == 0)
+        .withColumns({"__c1": F.col("__both.c1"), "__c2": F.col("__both.c2")})
+    )
 
     def is_self(c: str):
         return F.col(c)["mid"].eqNullSafe(F.col("module_id")) & F.col(c)["cd"].eqNullSafe(F.col("create_date"))
@@ -237,11 +241,12 @@ def plan_moves(history: DataFrame) -> DataFrame:
 
     A household's subscription keys are ordered by create date (then plan id); each key
     after the first is a move from the previous key's plan, dated by its create month.
+    Renewals of the same plan are no moves.
     """
     spans = subscription_spans(history).where(F.col("start_day").isNotNull())
     w = Window.partitionBy("household_id").orderBy("create_date", F.col("module_id").asc_nulls_first())
     ranked = spans.withColumns({"from_plan": F.lag("module_name").over(w), "__rank": F.row_number().over(w)})
-    moves = ranked.where(F.col("__rank") > 1)
+    moves = ranked.where((F.col("__rank") > 1) & ~F.col("from_plan").eqNullSafe(F.col("module_name")))
     return moves.groupBy(
         "brandid", F.date_format("start_day", "yyyyMM'01'").alias("monthdate"), "from_plan",
         F.col("module_name").alias("to_plan"),

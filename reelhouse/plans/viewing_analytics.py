@@ -7,7 +7,7 @@ start, never the export day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.codes import code_from_labels, device_of
@@ -135,11 +135,18 @@ def concurrent_streams_peak(sessions: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_viewers(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct households and devices per title and event day (HyperLogLog++)."""
+def approx_distinct_viewers(sessions: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct households and devices per title and event day.
+
+    The sketches start small and grow to 2^`precision` registers only for large groups, so
+    small groups are counted almost exactly.
+    """
+    def estimate(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)), F.lit(0)).cast("double")
+
     return valid_sessions(sessions).groupBy("brandid", "media_id", "day").agg(
-        F.approx_count_distinct("household_id", rsd).cast("double").alias("households_est"),
-        F.approx_count_distinct("device", rsd).cast("double").alias("devices_est"),
+        estimate("household_id").alias("households_est"),
+        estimate("device").alias("devices_est"),
         F.count(F.lit(1)).alias("sessions"),
     )
 
@@ -169,14 +176,38 @@ def approx_heavy_titles(sessions: DataFrame, min_share: float = 0.01) -> DataFra
     per = valid_sessions(sessions).groupBy("brandid", month_key("st").alias("monthdate"), "media_id").agg(
         F.count(F.lit(1)).alias("__n")
     )
-    n = F.sum("__n").over(Window.partitionBy("brandid", "monthdate"))
+    totals = per.groupBy("brandid", "monthdate").agg(F.sum("__n").alias("month_sessions"))
     return (
-        per.withColumn("month_sessions", n)
+        per.join(totals, ["brandid", "monthdate"])
         .where(F.col("__n") >= F.lit(min_share) * F.col("month_sessions"))
         .select("brandid", "monthdate", "media_id", F.col("__n").cast("double").alias("sessions_est"), "month_sessions")
     )
 
 
+def title_retention(sessions: DataFrame) -> DataFrame:
+    """Share of a title's first-month viewers who watch it again in the following month.
+
+    Titles whose following month lies after the latest session have no share yet.
+    """
+    month = (F.year("st") * 12 + F.month("st") - 1).alias("month")
+    viewed = valid_sessions(sessions).where(F.col("media_id").isNotNull() & (F.col("media_id") != F.lit("NA"))).select(
+        "brandid", "media_id", "household_id", month).distinct()
+    last = valid_sessions(sessions).agg(F.max(month).alias("month")).first()["month"]
+    debut = viewed.groupBy("brandid", "media_id").agg(F.min("month").alias("debut"))
+    per_viewer = viewed.join(debut, ["brandid", "media_id"]).where(F.col("month") <= F.col("debut") + 1).groupBy(
+        "brandid", "media_id", "debut", "household_id"
+    ).agg(F.min("month").alias("from_month"), F.max("month").alias("to_month")).where(F.col("from_month") == F.col("debut"))
+    known = F.col("debut") < F.lit(last)
+    return per_viewer.groupBy("brandid", "media_id", "debut").agg(
+        F.count(F.lit(1)).alias("first_viewers"), F.count_if(F.col("to_month") > F.col("debut")).alias("back")
+    ).select(
+        "brandid", "media_id",
+        (F.floor(F.col("debut") / 12) * 10000 + (F.col("debut") % 12 + 1) * 100 + 1).cast("string").alias("monthdate"),
+        "first_viewers", F.when(known, F.col("back")).alias("returned"),
+        F.when(known, F.col("back") / F.col("first_viewers")).alias("retention"),
+    )
+
+
 SAMPLE_COLUMNS = [
     "user_id", "household_id", "device_id", "start_timestamp", "end_timestamp", "media_id",
     "session_end_reason", "brandid", "daydate",

@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Identifier and key shapes the contracts name.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-CONTENT_ID_PATTERN = r"^\S+$"
-COUNTRY_CODE_PATTERN = r"^[A-Z]{2}$"
-REGION_CODE_PATTERN = r"^[A-Z]{2}-[A-Z0-9]{1,3}$"
-YEAR_KEY_PATTERN = r"^[0-9]{4}0101$"
-MONTH_KEY_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])01$"
-UPPER_WORDS_PATTERN = r"^[A-Z]([A-Z\s]*[A-Z])?$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+CONTENT_ID_PATTERN = r"^\S+\z"
+COUNTRY_CODE_PATTERN = r"^[A-Z]{2}\z"
+REGION_CODE_PATTERN = r"^[A-Z]{2}-[A-Z0-9]{1,3}\z"
+YEAR_KEY_PATTERN = r"^[0-9]{4}0101\z"
+MONTH_KEY_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])01\z"
+UPPER_WORDS_PATTERN = r"^[A-Z]([A-Z\s]*[A-Z])?\z"
 # Episode-like titles: "<Show> S-<n> E-<m> <Title>".
 EPISODE_TITLE_PATTERN = r"[a-zA-Z0-9]\WS-[0-9]+\WE-[0-9]+\W[a-zA-Z0-9]"
 EPISODE_LIKE_TYPES = ("Episode", "Podcast", "Documental", "episode")
@@ -52,7 +52,7 @@ def not_null(c: str) -> Rule:
 
 
 def non_empty(c: str) -> Rule:
-    return Rule(c, "nonEmpty", _text(c).rlike(r"^\s*$"))
+    return Rule(c, "nonEmpty", _text(c).rlike(r"^\s*\z"))
 
 
 def non_negative(c: str) -> Rule:
@@ -94,13 +94,13 @@ def format_month_date(c: str) -> Rule:
 
 def format_day_date(c: str) -> Rule:
     t = _text(c)
-    ok = t.rlike(r"^[0-9]{8}$") & _real_day(t)
+    ok = t.rlike(r"^[0-9]{8}\z") & _real_day(t)
     return Rule(c, "formatDayDate", F.col(c).isNotNull() & ~F.coalesce(ok, F.lit(False)))
 
 
 def format_hour_date(c: str) -> Rule:
     t = _text(c)
-    ok = t.rlike(r"^[0-9]{10}$") & _real_day(t) & (F.substring(t, 9, 2).try_cast("int") <= F.lit(23))
+    ok = t.rlike(r"^[0-9]{10}\z") & _real_day(t) & (F.substring(t, 9, 2).try_cast("int") <= F.lit(23))
     return Rule(c, "formatHourDate", F.col(c).isNotNull() & ~F.coalesce(ok, F.lit(False)))
 
 
@@ -119,7 +119,7 @@ def whole_milliseconds(c: str) -> Rule:
 
 
 def blank_instead_of_default(c: str) -> Rule:
-    return Rule(c, "defaults", _text(c).rlike(r"^\s*$"))
+    return Rule(c, "defaults", _text(c).rlike(r"^\s*\z"))
 
 
 RULE_BUILDERS = {

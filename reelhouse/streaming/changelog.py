@@ -12,12 +12,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class ChangeLog:
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType):
+        """`schema` is that of the rows written; a log without any files is an empty table."""
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = StructType([StructField(f.name, f.dataType) for f in schema])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every row written, with its batch_id."""
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(self.path)
+        return spark.read.schema(schema).parquet(self.path)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (
@@ -28,26 +37,20 @@ class ChangeLog:
             .parquet(self.path)
         )
 
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def current(self, spark: SparkSession) -> DataFrame:
         """Latest row per key over all batches written so far."""
-        try:
-            log = spark.read.parquet(self.path)
-        except Exception:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
         w = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
+        return self.read(spark).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
 
 
 class AppendLog:
     """Append-only rows per micro-batch, each batch replacing only its own partition."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, schema: StructType):
+        self._log = ChangeLog(path, [], schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ChangeLog(self.path, []).write_batch(batch, batch_id)
+        self._log.write_batch(batch, batch_id)
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id")
+        return self._log.read(spark).drop("batch_id")

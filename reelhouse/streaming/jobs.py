@@ -37,7 +37,7 @@ def playback_activity_stream(spark: SparkSession, sessions_path: str, entitlemen
     distinct playback row is kept once in state, and the hourly sums are emitted in update
     mode: a late session rewrites its hour's row in the change log instead of adding one.
     """
-    stream = feed_stream(spark, sessions_path, "playback_sessions")
+    stream = feed_stream(spark, sessions_path, "playback_sessions", settings.tenant)
     rows = viewing.playback_rows(
         viewing.sessions_with_plans(stream, entitlements, settings),
         catalogue.latest_catalogue(assets, settings), settings,
@@ -45,7 +45,7 @@ def playback_activity_stream(spark: SparkSession, sessions_path: str, entitlemen
     activity = rows.dropDuplicates().groupBy(*viewing.PLAYBACK_ACTIVITY_KEYS).agg(
         F.sum("playbacktime").alias("playbacktime")
     )
-    log = ChangeLog(sink, viewing.PLAYBACK_ACTIVITY_KEYS)
+    log = ChangeLog(sink, viewing.PLAYBACK_ACTIVITY_KEYS, activity.schema)
     _drain(activity, "update", log, checkpoint)
     return log.current(spark).select(*viewing.PLAYBACK_ACTIVITY_COLUMNS)
 
@@ -56,15 +56,16 @@ LOG_SESSION_KEYS = ["brandid", "household_id", "device_id", "media_id"]
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def log_events_stream(spark: SparkSession, logs_path: str, checkpoint: str, sink: str) -> AppendLog:
+def log_events_stream(spark: SparkSession, logs_path: str, checkpoint: str, sink: str,
+                        tenant: str | None = None) -> AppendLog:
     """Distinct, timed player events appended to an event store as they arrive."""
-    stream = feed_stream(spark, logs_path, "playback_logs")
+    stream = feed_stream(spark, logs_path, "playback_logs", tenant)
     events = (
         stream.withColumn("event_time", parse_timestamp("event_timestamp"))
         .where(F.col("event_time").isNotNull() & F.col("household_id").isNotNull())
         .dropDuplicates()
     )
-    log = AppendLog(sink)
+    log = AppendLog(sink, events.schema)
     _drain(events, "append", log, checkpoint)
     return log
 
@@ -86,26 +87,28 @@ def sessions_from_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     )
 
 
-def log_sessions_stream(spark: SparkSession, logs_path: str, checkpoint: str, sink: str) -> DataFrame:
+def log_sessions_stream(spark: SparkSession, logs_path: str, checkpoint: str, sink: str,
+                        tenant: str | None = None) -> DataFrame:
     """Viewing sessions rebuilt from the stream of player events.
 
     The stream keeps each distinct event once (state keyed by the whole event) and appends
     it to the event store; sessions are derived from the store, so a late event that
     joins or splits a session is reflected the next time the table is read.
     """
-    log = log_events_stream(spark, logs_path, checkpoint, sink)
+    log = log_events_stream(spark, logs_path, checkpoint, sink, tenant)
     return sessions_from_events(log.rows(spark).dropDuplicates())
 
 
 # -- payments written once -----------------------------------------------------------------
 
-def billing_dedup_stream(spark: SparkSession, transactions_path: str, checkpoint: str, sink: str) -> DataFrame:
+def billing_dedup_stream(spark: SparkSession, transactions_path: str, checkpoint: str, sink: str,
+                        tenant: str | None = None) -> DataFrame:
     """One row per payment (rows equal except for the export day), with its first export day."""
     columns = [c.split()[0] for c in schema_of("transactions").split(", ")]
     payment = [c for c in columns if c != "daydate"]
-    stream = feed_stream(spark, transactions_path, "transactions")
+    stream = feed_stream(spark, transactions_path, "transactions", tenant)
     first = stream.groupBy(*payment).agg(F.min("daydate").alias("daydate"))
-    log = ChangeLog(sink, payment)
+    log = ChangeLog(sink, payment, first.schema)
     _drain(first, "update", log, checkpoint)
     return log.current(spark).select(*columns)
 
@@ -116,24 +119,25 @@ START_KEY = ["household_id", "module_id", "create_date"]
 
 
 def subscription_starts_stream(spark: SparkSession, snapshot_path: str, changes_path: str,
-                               checkpoint: str, sink: str) -> DataFrame:
+                               checkpoint: str, sink: str,
+                        tenant: str | None = None) -> DataFrame:
     """Start events from both entitlement streams; an earlier export replaces a key's start.
 
     The first row of a key is the smallest (daydate, module_type, module_name, create_date,
     cancellation_reason), NULLs first - exactly a `min` over that struct, kept in state.
     """
     cols = ["household_id", "module_id", "module_type", "module_name", "create_date", "brandid", "daydate"]
-    snap = feed_stream(spark, snapshot_path, "entitlements").select(
+    snap = feed_stream(spark, snapshot_path, "entitlements", tenant).select(
         *cols, F.lit(None).cast("string").alias("cancellation_reason")
     )
-    chg = feed_stream(spark, changes_path, "entitlement_cancellations").select(*cols, "cancellation_reason")
+    chg = feed_stream(spark, changes_path, "entitlement_cancellations", tenant).select(*cols, "cancellation_reason")
     rows = snap.unionByName(chg).withColumn("create_date", parse_timestamp("create_date")).where(
         F.col("household_id").isNotNull()
     )
     first = rows.groupBy(*START_KEY).agg(
         F.min(F.struct("daydate", "module_type", "module_name", "create_date", "cancellation_reason")).alias("first")
     )
-    log = ChangeLog(sink, START_KEY)
+    log = ChangeLog(sink, START_KEY, first.schema)
     _drain(first, "update", log, checkpoint)
     current = log.current(spark)
     return current.select(
@@ -153,14 +157,15 @@ def subscription_starts_stream(spark: SparkSession, snapshot_path: str, changes_
 WINDOW_MICROS = 5 * 60 * 1_000_000
 
 
-def concurrent_viewers_stream(spark: SparkSession, sessions_path: str, checkpoint: str, sink: str) -> DataFrame:
+def concurrent_viewers_stream(spark: SparkSession, sessions_path: str, checkpoint: str, sink: str,
+                        tenant: str | None = None) -> DataFrame:
     """Households and sessions overlapping each aligned five-minute window, per tenant.
 
     Each distinct valid session is expanded into the windows it overlaps; state counts
     sessions per (tenant, window, household), and the final roll-up per window counts
     households and sums sessions.
     """
-    stream = feed_stream(spark, sessions_path, "playback_sessions")
+    stream = feed_stream(spark, sessions_path, "playback_sessions", tenant)
     st, et = parse_timestamp("start_timestamp"), parse_timestamp("end_timestamp")
     valid = stream.dropDuplicates().select("brandid", "household_id", st.alias("st"), et.alias("et")).where(
         F.col("st").isNotNull() & F.col("et").isNotNull() & (F.col("et") > F.col("st"))
@@ -173,25 +178,26 @@ def concurrent_viewers_stream(spark: SparkSession, sessions_path: str, checkpoin
         F.explode(F.sequence(first_w.cast("bigint"), last_w.cast("bigint"), F.lit(WINDOW_MICROS).cast("bigint"))).alias("w"),
     )
     per_household = windows.groupBy("brandid", "w", "household_id").agg(F.count(F.lit(1)).alias("sessions"))
-    log = ChangeLog(sink, ["brandid", "w", "household_id"])
+    log = ChangeLog(sink, ["brandid", "w", "household_id"], per_household.schema)
     _drain(per_household, "update", log, checkpoint)
-    return log.current(spark, "brandid string, w bigint, household_id string, sessions bigint").groupBy("brandid", "w").agg(
+    return log.current(spark).groupBy("brandid", "w").agg(
         F.count(F.lit(1)).alias("households"), F.sum("sessions").alias("sessions")
     ).select("brandid", from_epoch_micros(F.col("w")).alias("window_start"), "households", "sessions")
 
 
 # -- running feed quality ------------------------------------------------------------------
 
-def feed_quality_stream(spark: SparkSession, sessions_path: str, checkpoint: str, sink: str) -> DataFrame:
+def feed_quality_stream(spark: SparkSession, sessions_path: str, checkpoint: str, sink: str,
+                        tenant: str | None = None) -> DataFrame:
     """Running counts of valid, invalid and repeated session rows per export day and tenant.
 
     State counts copies of each distinct row; the per-day roll-up sums them, so repeated
     rows are exact however the copies are spread over micro-batches.
     """
     columns = [c.split()[0] for c in schema_of("playback_sessions").split(", ")]
-    stream = feed_stream(spark, sessions_path, "playback_sessions")
+    stream = feed_stream(spark, sessions_path, "playback_sessions", tenant)
     copies = stream.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    log = ChangeLog(sink, columns)
+    log = ChangeLog(sink, columns, copies.schema)
     _drain(copies, "update", log, checkpoint)
     rows = log.current(spark)
     null_household = F.col("household_id").isNull()

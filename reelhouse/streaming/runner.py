@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.schemas import schema_of
 
 
-def feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, feed: str, tenant: str | None = None,
+                max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream of one feed's export files under its declared schema.
 
-    `path` is a folder that receives export files (or a glob of them).
+    `path` is a folder that receives export files (or a glob of them); a backlog is taken in
+    micro-batches of `max_files_per_trigger` files.  With `tenant`, other tenants' rows are left out.
     """
-    reader = spark.readStream.schema(schema_of(feed))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    rows = spark.readStream.schema(schema_of(feed)).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    return rows if tenant is None else rows.where(F.col("brandid") == F.lit(tenant))
 
 
 def feed_path_glob(folder: str, feed: str) -> str:
