@@ -38,21 +38,24 @@ def _documents(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 class Sketch:
-    """Count-min sketch that stops counting at 2: whether a run may occur more than once."""
+    """Count-min sketch that stops counting at 2: all that matters is whether a run may occur again."""
 
-    def __init__(self, cells: np.ndarray | None = None):
-        self.cells = np.zeros((DEPTH, CELLS), np.uint8) if cells is None else cells
+    def __init__(self):
+        self.cells = np.zeros((DEPTH, CELLS), np.uint8)
 
     def add(self, hashes: np.ndarray) -> None:
         for i, row in enumerate(self.cells):
             at, n = np.unique(mixed(hashes, i + 1) % np.uint64(CELLS), return_counts=True)
             row[at] = np.minimum(2, row[at] + np.minimum(n, 2))
 
-    def repeated(self, hashes: np.ndarray) -> np.ndarray:
-        out = np.ones(len(hashes), bool)
-        for i, row in enumerate(self.cells):
-            out &= row[mixed(hashes, i + 1) % np.uint64(CELLS)] > 1
-        return out
+
+def may_repeat(full: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether all cells of a hash reached 2.  `full` has a bit for each cell that did."""
+    out = np.ones(len(hashes), bool)
+    for i, row in enumerate(full):
+        at = mixed(hashes, i + 1) % np.uint64(CELLS)
+        out &= (row[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return out
 
 
 def _representatives(runs: RunHashes) -> np.ndarray:
@@ -60,8 +63,8 @@ def _representatives(runs: RunHashes) -> np.ndarray:
     return smallest(runs.of(RUN), WINDOW - RUN + 1)
 
 
-def sketch_runs(documents: DataFrame) -> Sketch:
-    """Sketch the representative runs of all documents; the merged sketch has a fixed size."""
+def sketch_runs(documents: DataFrame) -> np.ndarray:
+    """Which cells the representative runs of all documents fill: a bit for each, a fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch()
@@ -80,25 +83,25 @@ def sketch_runs(documents: DataFrame) -> Sketch:
                 cells = np.frombuffer(cells.as_py(), np.uint8)
                 total[i] = np.minimum(2, total[i] + cells) if i in total else cells
         for i, cells in total.items():
-            yield pa.record_batch([pa.array([i], pa.int32()), pa.array([cells.tobytes()], pa.binary())], ["part", "cells"])
+            yield pa.record_batch([pa.array([i], pa.int32()), pa.array([np.packbits(cells > 1, bitorder="little").tobytes()], pa.binary())], ["part", "cells"])
 
-    cells = np.zeros((DEPTH * CELLS // _SLICE, _SLICE), np.uint8)
+    full = np.zeros((DEPTH * CELLS // _SLICE, _SLICE // 8), np.uint8)
     schema = "part int, cells binary"
     for row in documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
-        cells[row["part"]] = np.frombuffer(row["cells"], np.uint8)
-    return Sketch(cells.reshape(DEPTH, CELLS))
+        full[row["part"]] = np.frombuffer(row["cells"], np.uint8)
+    return full.reshape(DEPTH, CELLS // 8)
 
 
-def _suspects(documents: DataFrame, sketch: Sketch) -> DataFrame:
+def _suspects(documents: DataFrame, full: np.ndarray) -> DataFrame:
     """Stretches of windows whose run may be repeated.
 
     row and doc_id, the run, where the first window starts and the one after the last would, a
     hash of all words covered (`whole`), and the hash of every window.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(sketch.cells)
+    shared = documents.sparkSession.sparkContext.broadcast(full)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = Sketch(shared.value)
+        full = shared.value
         for batch in text_batches(batches, limit=8 << 20):
             found = []
             for i, words in enumerate(_documents(batch)):
@@ -108,7 +111,7 @@ def _suspects(documents: DataFrame, sketch: Sketch) -> DataFrame:
                     continue
                 first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
                 last = np.append(first[1:], len(runs))
-                again = sketch.repeated(runs[first])
+                again = may_repeat(full, runs[first])
                 windows = hashes.of(WINDOW)[np.repeat(again, last - first)]
                 first, last = first[again], last[again]
                 found.append((np.full(len(first), i), runs[first], first, last, hashes.between(first, last + WINDOW - 1), windows))
