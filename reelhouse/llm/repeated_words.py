@@ -140,11 +140,11 @@ def _repeats(suspects: DataFrame) -> DataFrame:
     differing = stretches.groupBy("run").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b").select("run")
     unsure = placed.where(F.col("doc_id") == F.col("earliest")).join(differing, "run", "left_semi").select("row", "first")
     windows = suspects.join(unsure, ["row", "first"], "left_semi").select(
-        "row", "doc_id", "first", F.posexplode("windows").alias("at", "window"))
+        "row", "doc_id", "first", F.posexplode("windows").alias("at", "window")
+    ).select("row", "doc_id", "window", (F.col("first") + F.col("at")).alias("start"))
     shared = windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    start = F.col("first") + F.col("at")
     single = windows.join(shared.select("window", "a"), "window").where(F.col("doc_id") > F.col("a"))
-    return equal.unionByName(single.select("row", start.alias("first"), (start + 1).alias("last")))
+    return equal.unionByName(single.select("row", F.col("start").alias("first"), (F.col("start") + 1).alias("last")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
