@@ -1,12 +1,12 @@
-"""Run one warehouse job over an export folder and write its table.
+"""Run one warehouse job over an export folder and store its table.
 
     python -m reelhouse playback_activity --exports /exports/latest --output /warehouse/playback_activity \
-        [--tenant BRANDID] [--start 2022-01-01 --end 2022-01-31 --window-days 0]
+        [--tenant BRANDID] [--start 2022-01-01 --end 2022-01-31 --window-days 0] [--history-months 24] [--format csv]
 
-Without --start/--end the job's partitions are replaced wholesale (dynamic partition
-overwrite by brandid and daydate).  With a range the run is a date-range refresh: the
-tenant's event days in [start - window_days, end] are replaced and every other tenant and
-day is left as it is.  spark.checkpoint.dir must name a shared folder.
+Without --start/--end the run replaces the whole table, or the tenant's part of it.  With a
+range the run is a date-range refresh: the tenant's event days in [start - window_days, end]
+are replaced and every other tenant and day is left as it is.  Read the table with
+`reelhouse.sources.sinks.read_rows`.  spark.checkpoint.dir must name a shared folder.
 """
 
 from __future__ import annotations
@@ -15,31 +15,37 @@ import argparse
 import datetime as dt
 
 from reelhouse import jobs
-from reelhouse.plans.refresh import refresh_partitions
+from reelhouse.plans.refresh import history_horizon, refresh_days
 from reelhouse.session import build_session
 from reelhouse.settings import Settings
-from reelhouse.sources.sinks import write_partitioned
+from reelhouse.sources.sinks import replace_rows
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelhouse", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="name of a function in reelhouse.jobs, e.g. playback_activity")
-    parser.add_argument("--exports", required=True, help="folder with one <feed>.parquet per feed")
+    parser.add_argument("--exports", required=True, help="folder with one file or folder per feed, e.g. households.parquet")
     parser.add_argument("--output", required=True, help="table folder, partitioned by brandid and daydate")
     parser.add_argument("--tenant", help="restrict the run to one brandid")
     parser.add_argument("--start", type=dt.date.fromisoformat)
     parser.add_argument("--end", type=dt.date.fromisoformat)
     parser.add_argument("--window-days", type=int, default=0)
+    parser.add_argument("--history-months", type=int, help="keep only rows of so many months before --end (default: today)")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="format of the exports")
+    parser.add_argument("--multi-line", action="store_true", help="comma-separated values may hold line breaks")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"reelhouse-{args.job}")
-    table = getattr(jobs, args.job)(spark, args.exports, Settings(tenant=args.tenant))
+    table = getattr(jobs, args.job)(spark, args.exports, Settings(
+        tenant=args.tenant, export_format=args.format, multi_line=args.multi_line))
+    if args.history_months is not None:
+        table = history_horizon(table, args.end or dt.date.today(), args.history_months)
     if args.start or args.end:
         if not (args.start and args.end and args.tenant):
             parser.error("a date-range refresh needs --tenant, --start and --end")
-        refresh_partitions(spark, table, args.output, args.tenant, args.start, args.end, args.window_days)
+        refresh_days(table, args.output, args.tenant, args.start, args.end, args.window_days)
     else:
-        write_partitioned(table, args.output)
+        replace_rows(table, args.output, args.tenant)
 
 
 if __name__ == "__main__":

@@ -1,12 +1,15 @@
 """Job entry points: each reads the raw feeds of one export folder and builds one table.
 
-Every function takes `(spark, folder)` plus keyword parameters and returns a lazy
-DataFrame; nothing is collected.  `folder` holds one `<feed>.parquet` per feed.
+Every function takes `(spark, folder)` plus keyword parameters and returns a DataFrame.
+`folder` holds one `<feed>.parquet` per feed (or .csv or .json, see `Settings`).  Most jobs are
+lazy; streaming jobs, those that store tables, connected groups and those that look up the
+span of export days start work at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +23,18 @@ from reelhouse.settings import DEFAULT, Settings
 from reelhouse.schemas import schema_of
 from reelhouse.session import scratch_path
 from reelhouse.sources import csv, typed
-from reelhouse.sources.feeds import Feeds, read_feed
-from reelhouse.sources.sinks import partition_manifest, write_partitioned
+from reelhouse.sources.feeds import Feeds, for_tenant
+from reelhouse.sources.sinks import partition_manifest, replace_rows
 from reelhouse.streaming import jobs as streams
 from reelhouse.streaming.runner import feed_path_glob
 
 
 def _feeds(spark: SparkSession, folder: str, settings: Settings) -> Feeds:
-    return Feeds(spark, folder, settings.tenant)
+    return Feeds(spark, folder, settings.tenant, settings.export_format, settings.multi_line)
+
+
+def _every_tenant(spark: SparkSession, folder: str, settings: Settings) -> Feeds:
+    return _feeds(spark, folder, replace(settings, tenant=None))
 
 
 # -- catalogue -----------------------------------------------------------------------------
@@ -59,17 +66,19 @@ def enriched_sessions(spark: SparkSession, folder: str, settings: Settings = DEF
     return viewing.enriched_sessions(f.playback_sessions, f.entitlements, settings)
 
 
-def fact_playbacks(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def _viewing_inputs(spark: SparkSession, folder: str, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sessions, plans and the latest catalogue, which is read for every tenant: a title's latest export is global."""
     f = _feeds(spark, folder, settings)
-    # The catalogue is read for every tenant: a title's latest export is global.
-    assets = Feeds(spark, folder).catalogue_assets
-    return viewing.fact_playbacks(
-        f.playback_sessions, f.entitlements, cat.latest_catalogue(assets, settings), settings
-    )
+    assets = _every_tenant(spark, folder, settings).catalogue_assets
+    return f.playback_sessions, f.entitlements, cat.latest_catalogue(assets, settings)
+
+
+def fact_playbacks(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return viewing.fact_playbacks(*_viewing_inputs(spark, folder, settings), settings)
 
 
 def playback_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return viewing.playback_activity(fact_playbacks(spark, folder, settings))
+    return viewing.playback_activity(*_viewing_inputs(spark, folder, settings), settings)
 
 
 def series_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -105,7 +114,7 @@ def payment_retry_recovery(spark: SparkSession, folder: str, settings: Settings
 
 def ppv_purchases_by_title(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     return billing.ppv_purchases_by_title(
-        _feeds(spark, folder, settings).transactions, latest_catalogue(spark, folder, Settings())
+        _feeds(spark, folder, settings).transactions, latest_catalogue(spark, folder, replace(settings, tenant=None))
     )
 
 
@@ -225,8 +234,8 @@ def _sessions(spark: SparkSession, folder: str, settings: Settings) -> DataFrame
     return _feeds(spark, folder, settings).playback_sessions
 
 
-def _titles(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.latest_catalogue(Feeds(spark, folder).catalogue_assets)
+def _titles(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    return cat.latest_catalogue(_every_tenant(spark, folder, settings).catalogue_assets)
 
 
 def daily_active_households(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -234,7 +243,7 @@ def daily_active_households(spark: SparkSession, folder: str, settings: Settings
 
 
 def top_titles_daily(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return va.top_titles_daily(_sessions(spark, folder, settings), _titles(spark, folder))
+    return va.top_titles_daily(_sessions(spark, folder, settings), _titles(spark, folder, settings))
 
 
 def hourly_viewing_by_device_type(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -242,15 +251,15 @@ def hourly_viewing_by_device_type(spark: SparkSession, folder: str, settings: Se
 
 
 def completion_rate_by_content(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return va.completion_rate_by_content(_sessions(spark, folder, settings), _titles(spark, folder))
+    return va.completion_rate_by_content(_sessions(spark, folder, settings), _titles(spark, folder, settings))
 
 
 def household_viewing_profile(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return va.household_viewing_profile(_sessions(spark, folder, settings), _titles(spark, folder))
+    return va.household_viewing_profile(_sessions(spark, folder, settings), _titles(spark, folder, settings))
 
 
 def genre_share_monthly(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return va.genre_share_monthly(_sessions(spark, folder, settings), _titles(spark, folder))
+    return va.genre_share_monthly(_sessions(spark, folder, settings), _titles(spark, folder, settings))
 
 
 def concurrent_streams_peak(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -351,17 +360,17 @@ def late_arrivals(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 
 
 def orphan_sessions(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    f, every = _feeds(spark, folder, settings), Feeds(spark, folder)
+    f, every = _feeds(spark, folder, settings), _every_tenant(spark, folder, settings)
     return feed_health.orphan_sessions(f.playback_sessions, every.households, every.device_inventory, every.catalogue_assets)
 
 
 def cross_tenant_households(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    f = Feeds(spark, folder)
+    f = _every_tenant(spark, folder, settings)
     return feed_health.cross_tenant_households(f.households, f.playback_sessions)
 
 
 def shared_account_groups(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    f = Feeds(spark, folder)
+    f = _every_tenant(spark, folder, settings)
     return feed_health.shared_account_groups(f.playback_sessions, f.device_inventory, f.entitlements)
 
 
@@ -376,38 +385,48 @@ def _largest_tenant(df: DataFrame) -> str | None:
 def tenant_session_scan(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
                         tenant: str | None = None) -> DataFrame:
     """Every session row of one tenant, as each per-tenant run reads it (default: the largest tenant)."""
-    tenant = tenant or settings.tenant or _largest_tenant(read_feed(spark, folder, "playback_sessions"))
-    return read_feed(spark, folder, "playback_sessions", tenant)
+    sessions = _every_tenant(spark, folder, settings).playback_sessions
+    return for_tenant(sessions, tenant or settings.tenant or _largest_tenant(sessions))
+
+
+TYPED_LOADERS = {
+    "playback_sessions": typed.typed_sessions,
+    "transactions": typed.typed_transactions,
+    "households": typed.typed_households,
+    "vendor_documents": typed.vendor_documents,
+}
 
 
-def typed_session_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return typed.typed_sessions(_feeds(spark, folder, settings).playback_sessions)[0]
+def load_typed_feed(spark: SparkSession, folder: str, feed: str, settings: Settings = DEFAULT,
+                    target: str | None = None) -> DataFrame:
+    """Type one raw feed, store valid rows in `<target>/valid` and the others, with the reason, in `<target>/quarantine`.
+
+    Returns the stored valid rows.  Without a target both tables go below the checkpoint folder.
+    """
+    target = target or scratch_path(spark, f"typed-{feed}")
+    valid, bad = TYPED_LOADERS[feed](getattr(_feeds(spark, folder, settings), feed))
+    replace_rows(bad, f"{target}/quarantine", settings.tenant)
+    return replace_rows(valid, f"{target}/valid", settings.tenant)
 
 
-def typed_transaction_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return typed.typed_transactions(_feeds(spark, folder, settings).transactions)[0]
+def typed_session_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                       target: str | None = None) -> DataFrame:
+    return load_typed_feed(spark, folder, "playback_sessions", settings, target)
 
 
-def typed_household_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return typed.typed_households(_feeds(spark, folder, settings).households)[0]
+def typed_transaction_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                           target: str | None = None) -> DataFrame:
+    return load_typed_feed(spark, folder, "transactions", settings, target)
 
 
-def vendor_document_load(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return typed.vendor_documents(_feeds(spark, folder, settings).vendor_documents)[0]
+def typed_household_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                         target: str | None = None) -> DataFrame:
+    return load_typed_feed(spark, folder, "households", settings, target)
 
 
-def publish_typed_feed(spark: SparkSession, folder: str, feed: str, target: str, quarantine: str,
-                       settings: Settings = DEFAULT) -> None:
-    """Type one raw feed and write valid rows and quarantined rows, both partitioned by tenant and day."""
-    loaders = {
-        "playback_sessions": typed.typed_sessions,
-        "transactions": typed.typed_transactions,
-        "households": typed.typed_households,
-        "vendor_documents": typed.vendor_documents,
-    }
-    valid, bad = loaders[feed](getattr(_feeds(spark, folder, settings), feed))
-    write_partitioned(valid, target)
-    write_partitioned(bad, quarantine)
+def vendor_document_load(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                         target: str | None = None) -> DataFrame:
+    return load_typed_feed(spark, folder, "vendor_documents", settings, target)
 
 
 def csv_feed_roundtrip(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
@@ -422,7 +441,7 @@ def billing_partition_manifest(spark: SparkSession, folder: str, settings: Setti
                                target: str | None = None) -> DataFrame:
     """Write the billing fact partitioned by tenant and day; return row counts per partition as stored."""
     target = target or scratch_path(spark, "fact-billing")
-    write_partitioned(fact_billing(spark, folder, settings), target)
+    replace_rows(fact_billing(spark, folder, settings), target, settings.tenant)
     return partition_manifest(spark, target)
 
 
@@ -434,12 +453,11 @@ def resumed_billing_refresh(spark: SparkSession, folder: str, settings: Settings
                             target: str | None = None) -> DataFrame:
     """Write the billing fact for all days and read it back.
 
-    The write replaces exactly the partitions it produces and commits atomically, so a run
-    stopped midway and started again with the same parameters ends with the same table.
+    Readers see a run once it has finished, so one that is stopped midway and started again
+    with the same parameters ends with the same table.
     """
     target = target or scratch_path(spark, "fact-billing")
-    write_partitioned(fact_billing(spark, folder, settings), target)
-    return spark.read.parquet(target).select(*RESUMED_BILLING_COLUMNS)
+    return replace_rows(fact_billing(spark, folder, settings), target, settings.tenant).select(*RESUMED_BILLING_COLUMNS)
 
 
 def history_horizon(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
@@ -460,8 +478,8 @@ def incremental_playback_refresh(spark: SparkSession, folder: str, target: str,
                                  start: dt.date, end: dt.date, window_days: int = 0,
                                  settings: Settings = DEFAULT) -> DataFrame:
     """Date-range refresh of a stored playback activity table for one tenant."""
-    run = Settings(**{**settings.__dict__, "tenant": tenant})
-    table = refresh.refresh_partitions(spark, playback_activity(spark, folder, run), target, tenant, start, end, window_days)
+    rows = playback_activity(spark, folder, replace(settings, tenant=tenant))
+    table = refresh.refresh_days(rows, target, tenant, start, end, window_days)
     return table.select(*INCREMENTAL_COLUMNS)
 
 
@@ -492,7 +510,7 @@ def streaming_playback_activity(spark: SparkSession, folder: str, settings: Sett
     ck, sink = _stream_dirs(spark, "playback-activity-stream")
     f = _feeds(spark, folder, settings)
     return streams.playback_activity_stream(
-        spark, feed_path_glob(folder, "playback_sessions"), f.entitlements, Feeds(spark, folder).catalogue_assets,
+        spark, feed_path_glob(folder, "playback_sessions"), f.entitlements, _every_tenant(spark, folder, settings).catalogue_assets,
         ck, sink, settings,
     )
 

@@ -1,4 +1,4 @@
-"""Ranking, de-duplication and constant stamping.
+"""Ranking and unions.
 
 `first_per_key` is written as `row_number() == 1`; Catalyst turns it into a
 partial and final WindowGroupLimit, so each map task keeps only its best row
@@ -8,7 +8,7 @@ one task whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,21 +26,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[C
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row de-duplication (NULL equals NULL)."""
-    return df.distinct()
-
-
-def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows whose listed columns are NULL; the text "NA" passes."""
-    return df.dropna(subset=list(cols))
-
-
-def stamp_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Add or replace columns holding constant text."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -2,8 +2,8 @@
 
 Each table is a pure function of the set of rows it has seen, and it keeps the columns
 needed to rank a row against later ones.  Merging a new export therefore unions the
-existing table's rows with the new rows and ranks again; the result equals a rebuild from
-all exports, and only keys present in the new export change.
+existing table's rows of the keys in the new export with the new rows and ranks those again;
+all other rows pass through.  The result equals a rebuild from all exports.
 """
 
 from __future__ import annotations
@@ -22,6 +22,13 @@ HOUSEHOLD_DIMENSION_COLUMNS = [
 ]
 
 
+def _split_by_keys(existing: DataFrame, new: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of `existing` whose keys `new` has, and the others (NULL keys match each other)."""
+    changed = new.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return existing.join(changed, same, "left_semi"), existing.join(changed, same, "left_anti")
+
+
 def household_states(households: DataFrame) -> DataFrame:
     """Change rows as dimension states: non-blank id, parsed update_date, identical rows once."""
     return (
@@ -64,11 +71,9 @@ def household_dimension(households: DataFrame) -> DataFrame:
 
 def merge_household_dimension(existing: DataFrame, new_exports: DataFrame) -> DataFrame:
     """Merge new household exports into an existing dimension (same result as a rebuild)."""
-    kept_states = existing.select(
-        "brandid", "household_id", "valid_from", "household_external_id", "suspension_profile_id", "create_date",
-        "action", "source_daydate",
-    )
-    return _derive_dimension(kept_states.unionByName(household_states(new_exports)))
+    states = household_states(new_exports)
+    touched, others = _split_by_keys(existing, states, ["brandid", "household_id"])
+    return others.unionByName(_derive_dimension(touched.select(*states.columns).unionByName(states)))
 
 
 STATE_KEY = ["household_id", "module_id", "create_date"]
@@ -108,7 +113,9 @@ def subscription_state(history: DataFrame) -> DataFrame:
 
 def upsert_subscription_state(existing: DataFrame, new_history: DataFrame) -> DataFrame:
     """Merge new entitlement rows into an existing state table by key (same result as one build)."""
-    return _rank_states(existing.select(*STATE_COLUMNS).unionByName(_state_candidates(new_history)))
+    candidates = _state_candidates(new_history)
+    touched, others = _split_by_keys(existing.select(*STATE_COLUMNS), candidates, STATE_KEY)
+    return others.unionByName(_rank_states(touched.unionByName(candidates)))
 
 
 def device_latest_state(devices: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -9,39 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import day_key_to_date
-from reelhouse.sources.sinks import clear_partitions, write_partitioned
+from reelhouse.sources.sinks import replace_rows
 
 
 def day_key(d: dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def refresh_partitions(spark: SparkSession, new_rows: DataFrame, target: str, tenant: str,
-                       start: dt.date, end: dt.date, window_days: int = 0) -> DataFrame:
-    """Replace `tenant`'s event days in [start - window_days, end] of the table at `target`.
+def refresh_days(new_rows: DataFrame, table: str, tenant: str, start: dt.date, end: dt.date,
+                 window_days: int = 0) -> DataFrame:
+    """Replace `tenant`'s event days in [start - window_days, end] of the stored table.
 
     `new_rows` is the tenant's table built from all input; rows outside the range are
-    ignored.  Days in range that now have no rows are emptied.  Other tenants and days stay
+    ignored.  Days in range that now have no rows end up empty.  Other tenants and days stay
     as they were, and running the refresh again changes nothing.  Returns the stored table.
     """
-    lo = day_key(start - dt.timedelta(days=window_days))
-    hi = day_key(end)
-    fresh = new_rows.where((F.col("brandid") == F.lit(tenant)) & F.col("daydate").between(lo, hi))
-    write_partitioned(fresh, target)
-    stored = spark.read.parquet(target)
-    written = {r[0] for r in fresh.select("daydate").distinct().collect()}
-    present = {
-        r[0] for r in stored.where((F.col("brandid") == F.lit(tenant)) & F.col("daydate").between(lo, hi))
-        .select("daydate").distinct().collect()
-    }
-    stale = sorted(present - written)
-    if stale:
-        clear_partitions(stored, target, [(tenant, d) for d in stale])
-    return spark.read.parquet(target)
+    return replace_rows(new_rows, table, tenant, day_key(start - dt.timedelta(days=window_days)), day_key(end))
 
 
 def history_horizon(table: DataFrame, end: dt.date, months: int = 24) -> DataFrame:

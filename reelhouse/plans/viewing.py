@@ -3,12 +3,14 @@
 Shuffles in the chain, at any scale:
   1. sessions left-join plans on (household_id, export day)  - hash shuffle, AQE splits the
      hot household's partition (skew join) instead of sending it to one task;
-  2. sessions left-join the latest catalogue on media id      - broadcast when Spark's size
-     estimate is under the threshold, else a shuffle with skew splitting for hot titles;
-  3. one whole-row distinct of the mapped playback rows;
-  4. the hourly sum, with partial aggregation before its shuffle.
-The distinct of enriched sessions is not repeated inside fact_playbacks: mapping is a
-function of the row, so distinct(map(distinct(x))) equals distinct(map(x)).
+  2. one distinct of the mapped playback rows, on the session's own columns;
+  3. the hourly sum on the same columns, with partial aggregation before its shuffle;
+  4. the result left-joins the latest catalogue on media id - broadcast when Spark's size
+     estimate is under the threshold, else a shuffle with skew splitting for hot titles.
+Title columns follow from the content id alone, so joining them last gives the same rows
+and keeps their text out of the distinct and the sum.  The distinct of enriched sessions is
+not repeated: mapping is a function of the row, so distinct(map(distinct(x))) equals
+distinct(map(x)).
 """
 
 from __future__ import annotations
@@ -38,7 +40,12 @@ FACT_PLAYBACK_COLUMNS = [
 ]
 
 PLAYBACK_ACTIVITY_COLUMNS = [c for c in FACT_PLAYBACK_COLUMNS if c != "householdtype"]
-PLAYBACK_ACTIVITY_KEYS = [c for c in PLAYBACK_ACTIVITY_COLUMNS if c != "playbacktime"]
+
+#: What a session and its plan decide; all other columns follow from the content or the run.
+SESSION_FACT_KEYS = [
+    "userid", "viewerid", "subscriptionid", "producttype", "hourdate", "monthdate", "yeardate", "contentid",
+    "consumptiontype", "devicetype", "device", "contenttype", "brandid", "daydate",
+]
 
 
 def completed_sessions(sessions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -96,16 +103,10 @@ def enriched_sessions(sessions: DataFrame, entitlements: DataFrame, settings: Se
     )
 
 
-def playback_rows(sessions_with_plans: DataFrame, catalogue: DataFrame, settings: Settings) -> DataFrame:
-    cat = catalogue.select(
-        F.col("contentid").alias("__cid"),
-        F.col("epg_identifier").alias("channel"),
-        "title", "fulltitle", "serietitle", "season", "episode", "genres", "network",
-        "contentduration", "countrycode", "regioncode",
-    )
-    joined = sessions_with_plans.join(cat, F.col("media_id") == F.col("__cid"), "left")
+def session_facts(sessions_with_plans: DataFrame, settings: Settings) -> DataFrame:
+    """Distinct playback rows with event-day keys and device codes, still without title columns."""
     start = F.col("start_timestamp")
-    return joined.select(
+    return sessions_with_plans.select(
         F.col("household_id").alias("userid"),
         F.col("device_external_id").alias("viewerid"),
         F.col("module_name").alias("subscriptionid"),
@@ -113,38 +114,52 @@ def playback_rows(sessions_with_plans: DataFrame, catalogue: DataFrame, settings
         hour_key(start).alias("hourdate"),
         month_key(start).alias("monthdate"),
         year_key(start).alias("yeardate"),
-        "countrycode", "regioncode",
         F.col("media_id").alias("contentid"),
         consumption_type("media_type").alias("consumptiontype"),
-        "title", "channel", "serietitle", "season", "episode", "fulltitle", "genres",
-        "playbacktime", "contentduration",
-        F.lit(settings.origin).alias("origin"),
-        F.lit("NA").alias("operator"),
         code_from_labels("device_family_name", settings.device_type_codes).alias("devicetype"),
         code_from_labels("device_brand_name", settings.device_brand_codes).alias("device"),
         F.col("media_type_category").alias("contenttype"),
-        "network", "brandid",
+        "brandid",
         day_key(start).alias("daydate"),
-        F.lit("NA").alias("householdtype"),
+        "playbacktime",
+    ).dropDuplicates()
+
+
+def hourly_sums(facts: DataFrame) -> DataFrame:
+    """Viewing time per household, device, plan, content and start hour.
+
+    NULL keys form their own groups; the sum ignores NULL durations.
+    """
+    return facts.groupBy(*SESSION_FACT_KEYS).agg(F.sum("playbacktime").alias("playbacktime"))
+
+
+def with_titles(rows: DataFrame, latest_catalogue: DataFrame, settings: Settings) -> DataFrame:
+    """Add the columns of the latest catalogue (one row for each content id) and the run's constants."""
+    titles = latest_catalogue.select(
+        F.col("contentid").alias("__cid"),
+        F.col("epg_identifier").alias("channel"),
+        "title", "fulltitle", "serietitle", "season", "episode", "genres", "network",
+        "contentduration", "countrycode", "regioncode",
     )
+    return rows.join(titles, F.col("contentid") == F.col("__cid"), "left").withColumns({
+        "origin": F.lit(settings.origin), "operator": F.lit("NA"), "householdtype": F.lit("NA"),
+    })
 
 
 def fact_playbacks(
     sessions: DataFrame, entitlements: DataFrame, latest_catalogue: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
     """One row per completed session and plan, with catalogue fields, codes and event-day keys."""
-    rows = playback_rows(sessions_with_plans(sessions, entitlements, settings), latest_catalogue, settings)
-    return rows.distinct()
+    facts = session_facts(sessions_with_plans(sessions, entitlements, settings), settings)
+    return with_titles(facts, latest_catalogue, settings).select(*FACT_PLAYBACK_COLUMNS)
 
 
-def playback_activity(fact: DataFrame) -> DataFrame:
-    """Viewing time per household, device, plan, content and start hour (27 keys).
-
-    NULL keys form their own groups; the sum ignores NULL durations.
-    """
-    return fact.groupBy(*PLAYBACK_ACTIVITY_KEYS).agg(F.sum("playbacktime").alias("playbacktime")).select(
-        *PLAYBACK_ACTIVITY_COLUMNS
-    )
+def playback_activity(
+    sessions: DataFrame, entitlements: DataFrame, latest_catalogue: DataFrame, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Hourly viewing time per household, device, plan and content, with catalogue fields."""
+    facts = session_facts(sessions_with_plans(sessions, entitlements, settings), settings)
+    return with_titles(hourly_sums(facts), latest_catalogue, settings).select(*PLAYBACK_ACTIVITY_COLUMNS)
 
 
 def series_activity(activity: DataFrame, content_types: tuple[str, ...] = ("episode",), label: str = "SERIES") -> DataFrame:

@@ -30,6 +30,9 @@ class Settings:
 
     tenant: restrict every input to one brandid; None processes all tenants at once,
         keyed by brandid, which gives the same rows as one run per tenant.
+    export_format: parquet, csv or json; with csv the nested feeds are JSON.
+    multi_line: whether comma-separated values may hold line breaks (slower: such files
+        cannot be split).
     origin: label stamped on playback and user-activity facts.
     country: country code stamped on catalogue rows.
     session_cutoff: sessions must start strictly after this instant.
@@ -38,6 +41,8 @@ class Settings:
     """
 
     tenant: str | None = None
+    export_format: str = "parquet"
+    multi_line: bool = False
     origin: str = "DIALOG"
     country: str = "LK"
     session_cutoff: dt.datetime = dt.datetime(2021, 12, 20, 0, 0, 0)

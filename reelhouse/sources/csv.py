@@ -23,7 +23,8 @@ _OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_OPTIONS, quoteAll="false").csv(path)
+    """Write to `path`, which must not exist yet."""
+    df.write.options(**_OPTIONS, quoteAll="false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:

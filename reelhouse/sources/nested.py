@@ -22,4 +22,4 @@ def read_documents(spark: SparkSession, path: str, feed: str = "vendor_documents
 
 def write_documents(df: DataFrame, path: str) -> None:
     """Write documents as JSON lines (NULL fields omitted, as vendors export them)."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)

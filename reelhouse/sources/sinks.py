@@ -1,47 +1,72 @@
-"""Writing warehouse tables: partitioned Parquet by tenant and day, replaced per partition.
+"""Warehouse tables stored as runs, partitioned by tenant and day.
 
-Writes use dynamic partition overwrite: only partitions present in the written rows are
-replaced, atomically at job commit (files are staged and moved when the job commits), so
-a stopped run leaves no partial files visible and running again with the same input
-gives the same table.  A `rebalance` hint before the write keeps file sizes even when one
-tenant holds most rows.
+    <table>/rows/run=<id>/brandid=<tenant>/daydate=<day>/    the rows that a run wrote
+    <table>/runs/                                            one record for each finished run
+
+A record names the tenant and the days that its run replaces.  For every tenant and day
+readers take the rows of the newest run that replaced it.  A run therefore becomes visible
+whole and at once, one that stops midway leaves nothing that readers see, days that lost
+all rows are empty, and no stored file is ever removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 PARTITION_COLUMNS = ("brandid", "daydate")
+RUNS = "run long, brandid string, first_day int, last_day int, columns string"
+
+
+def replace_rows(rows: DataFrame, table: str, tenant: str | None = None,
+                 first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """Store `rows` in place of the table's rows of `tenant` (None: all) from first_day to last_day (None: all days).
+
+    Rows outside that range are left out.  Returns the stored table.  Runs on one table must
+    follow one another.  A `rebalance` before the write keeps file sizes even when one tenant
+    holds most rows.
+    """
+    spark, run = rows.sparkSession, time.time_ns()
+    if tenant is not None:
+        rows = rows.where(F.col("brandid") == F.lit(tenant))
+    if first_day is not None:
+        rows = rows.where(F.col("daydate") >= first_day)
+    if last_day is not None:
+        rows = rows.where(F.col("daydate") <= last_day)
+    rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{table}/rows/run={run}")
+    record = spark.createDataFrame([(run, tenant, first_day, last_day, rows.schema.json())], RUNS)
+    record.coalesce(1).write.mode("append").parquet(f"{table}/runs")
+    return read_rows(spark, table)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
-    """Replace the partitions of `path` that `df` has rows for; leave all others untouched."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def _replaces(run: Row) -> Column:
+    covered = F.lit(True) if run["brandid"] is None else F.col("brandid") == F.lit(run["brandid"])
+    if run["first_day"] is not None:
+        covered &= F.col("daydate") >= run["first_day"]
+    if run["last_day"] is not None:
+        covered &= F.col("daydate") <= run["last_day"]
+    return covered
 
 
-def clear_partitions(df_schema_source: DataFrame, path: str, partitions: Sequence[tuple[str, int]]) -> None:
-    """Overwrite the given (brandid, daydate) partitions with no rows, so readers see them empty.
+def read_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a table.
 
-    Spark's static overwrite of one partition folder replaces its files with an empty
-    result; nothing outside those partitions is touched.
+    The driver reads one small record for each run.  The choice of runs is a filter on
+    partition columns, so replaced files are not opened.
     """
-    spark = df_schema_source.sparkSession
-    data_cols = [c for c in df_schema_source.columns if c not in PARTITION_COLUMNS]
-    empty = df_schema_source.select(*data_cols).limit(0)
-    for brandid, daydate in partitions:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/brandid={brandid}/daydate={daydate}")
-    spark.catalog.clearCache()
+    runs = spark.read.schema(RUNS).parquet(f"{table}/runs").orderBy(F.desc("run")).collect()
+    columns = StructType.fromJson(json.loads(runs[0]["columns"]))
+    stored = spark.read.schema(StructType([*columns, StructField("run", LongType())])).parquet(f"{table}/rows")
+    full = [i for i, run in enumerate(runs) if run["brandid"] is run["first_day"] is run["last_day"] is None]
+    runs = runs[: full[0] + 1] if full else runs  # what replaced everything hides all before it
+    current = F.coalesce(*(F.when(_replaces(run), F.lit(run["run"])) for run in runs))
+    return stored.where(F.col("run") == current).select(*columns.names)
 
 
-def partition_manifest(spark, path: str) -> DataFrame:
-    """Row counts per (brandid, daydate) partition of a written table, NULL partitions included."""
-    return spark.read.parquet(path).groupBy("brandid", "daydate").agg(F.count(F.lit(1)).alias("rows"))
+def partition_manifest(spark: SparkSession, table: str) -> DataFrame:
+    """Row counts per (brandid, daydate) partition of a stored table, NULL partitions included."""
+    return read_rows(spark, table).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))

@@ -33,21 +33,18 @@ def playback_activity_stream(spark: SparkSession, sessions_path: str, entitlemen
                              settings: Settings = DEFAULT) -> DataFrame:
     """Hourly playback activity maintained from the session stream.
 
-    Sessions are enriched against the plan and catalogue tables (stream-static joins), each
-    distinct playback row is kept once in state, and the hourly sums are emitted in update
-    mode: a late session rewrites its hour's row in the change log instead of adding one.
+    Sessions are matched with the plan table (a stream-static join), each distinct playback
+    row is kept once in state, and the hourly sums are emitted in update mode: a late session
+    rewrites its hour's row in the change log instead of adding one.  Catalogue columns are
+    joined when the table is read, so old hours show the titles of the current catalogue.
     """
     stream = feed_stream(spark, sessions_path, "playback_sessions", settings.tenant)
-    rows = viewing.playback_rows(
-        viewing.sessions_with_plans(stream, entitlements, settings),
-        catalogue.latest_catalogue(assets, settings), settings,
-    ).drop("householdtype")
-    activity = rows.dropDuplicates().groupBy(*viewing.PLAYBACK_ACTIVITY_KEYS).agg(
-        F.sum("playbacktime").alias("playbacktime")
-    )
-    log = ChangeLog(sink, viewing.PLAYBACK_ACTIVITY_KEYS, activity.schema)
+    facts = viewing.session_facts(viewing.sessions_with_plans(stream, entitlements, settings), settings)
+    activity = viewing.hourly_sums(facts)
+    log = ChangeLog(sink, viewing.SESSION_FACT_KEYS, activity.schema)
     _drain(activity, "update", log, checkpoint)
-    return log.current(spark).select(*viewing.PLAYBACK_ACTIVITY_COLUMNS)
+    table = viewing.with_titles(log.current(spark), catalogue.latest_catalogue(assets, settings), settings)
+    return table.select(*viewing.PLAYBACK_ACTIVITY_COLUMNS)
 
 
 # -- player logs to viewing sessions -------------------------------------------------------

@@ -82,7 +82,7 @@ def test_household_with_two_plans_doubles_its_sessions(spark):
     empty_catalogue = catalogue.latest_catalogue(spark.createDataFrame([], schema_of("catalogue_assets")))
     fact = viewing.fact_playbacks(sessions, ents, empty_catalogue)
     assert {(r.consumptiontype, r.daydate, r.hourdate, r.title) for r in fact.collect()} == {("CATCHUP", 20220105, "2022010510", None)}
-    assert viewing.playback_activity(fact).agg(F.sum("playbacktime")).first()[0] == 3600000
+    assert viewing.playback_activity(sessions, ents, empty_catalogue).agg(F.sum("playbacktime")).first()[0] == 3600000
 
 
 def test_cancellation_labels_and_end_de_duplication(spark):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.plans import dimensions, lifecycle, storage_sql
-from reelhouse.plans.refresh import history_horizon, refresh_partitions
+from reelhouse.plans.refresh import history_horizon, refresh_days
 from reelhouse.schemas import schema_of
+from reelhouse.settings import Settings
 from reelhouse.sources import csv, typed
 from reelhouse.sources.feeds import Feeds
-from reelhouse.sources.sinks import write_partitioned
+from reelhouse.sources.sinks import read_rows, replace_rows
 from tests.oracle import assert_same, duck
 
 NAMES = [
@@ -81,11 +82,12 @@ def test_partition_manifest_is_repeatable(spark, odd_folder, scratch_dir):
 def test_resumed_refresh_after_a_stop(spark, odd_folder, scratch_dir):
     target = os.path.join(scratch_dir, "billing")
     fact = jobs.fact_billing(spark, odd_folder)
-    # A run that stopped after some partitions: part of the table is written twice over,
-    # and a staging folder of an unfinished job is left behind.
-    write_partitioned(fact.where(F.col("daydate") < 20211201), target)
-    write_partitioned(fact.where(F.col("daydate") < 20211101), target)
-    os.makedirs(os.path.join(target, ".spark-staging-unfinished", "brandid=x", "daydate=1"), exist_ok=True)
+    # An older finished run with a day that is no longer produced, then a run that stopped
+    # after some partitions, with the staging folder of its unfinished job left behind.
+    replace_rows(fact.withColumn("daydate", F.lit(20010101)), target)
+    stopped = os.path.join(target, "rows", "run=1")
+    fact.where(F.col("daydate") < 20211201).write.partitionBy("brandid", "daydate").parquet(stopped)
+    os.makedirs(os.path.join(stopped, "_temporary", "0", "brandid=x", "daydate=1"))
     got = jobs.resumed_billing_refresh(spark, odd_folder, target=target)
     assert_same(got, duck(odd_folder), storage_sql.RESUMED_BILLING_REFRESH_SQL)
 
@@ -122,13 +124,13 @@ def test_refresh_replaces_only_the_window(spark, scratch_dir):
         [("t1", 20220101, 1), ("t1", 20220102, 2), ("t1", 20220103, 3), ("t2", 20220102, 9)],
         "brandid string, daydate int, playbacktime bigint",
     )
-    write_partitioned(prior, target)
+    replace_rows(prior, target)
     fresh = spark.createDataFrame(
         [("t1", 20220102, 20), ("t1", 20220105, 50), ("t2", 20220102, 99)],
         "brandid string, daydate int, playbacktime bigint",
     )
     for _ in range(2):
-        out = refresh_partitions(spark, fresh, target, "t1", dt.date(2022, 1, 2), dt.date(2022, 1, 3))
+        out = refresh_days(fresh, target, "t1", dt.date(2022, 1, 2), dt.date(2022, 1, 3))
         got = sorted((r.brandid, r.daydate, r.playbacktime) for r in out.collect())
         assert got == [("t1", 20220101, 1), ("t1", 20220102, 20), ("t2", 20220102, 9)]
 
@@ -137,3 +139,34 @@ def test_history_horizon_uses_calendar_months(spark):
     df = spark.createDataFrame([(20200229,), (20200301,), (20220228,), (20220301,), (None,)], "daydate int")
     got = sorted(r.daydate for r in history_horizon(df, dt.date(2022, 2, 28), 24).collect())
     assert got == [20200229, 20200301, 20220228]
+
+
+def test_full_run_of_a_tenant_leaves_no_stale_days(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "table")
+    # Made-up rows; the second run of t1 no longer has its first day, the third has no rows at all.
+    make = lambda rows: spark.createDataFrame(rows, "brandid string, daydate int, n int")
+    replace_rows(make([("t1", 20220101, 1), ("t1", None, 2), ("t2", 20220101, 3), (None, 20220101, 4)]), target)
+    got = replace_rows(make([("t1", 20220102, 5)]), target, "t1").collect()
+    assert sorted(r.n for r in got) == [3, 4, 5]
+    assert sorted(r.n for r in replace_rows(make([]), target, "t1").collect()) == [3, 4]
+    assert replace_rows(make([]), target).count() == 0
+    assert read_rows(spark, target).columns == ["brandid", "daydate", "n"]
+
+
+def test_typed_feed_stores_its_quarantine(spark, odd_folder, scratch_dir):
+    valid = jobs.typed_session_feed(spark, odd_folder, target=scratch_dir)
+    bad = read_rows(spark, os.path.join(scratch_dir, "quarantine"))
+    assert bad.where("reason is null").count() == 0 < bad.count()
+    assert valid.count() + bad.count() == Feeds(spark, odd_folder).playback_sessions.count()
+
+
+@pytest.mark.parametrize("export_format", ["csv", "json"])
+def test_activity_from_text_exports_equals_parquet(spark, odd_folder, scratch_dir, export_format):
+    f = Feeds(spark, odd_folder)
+    for feed in ("playback_sessions", "entitlements"):
+        path = os.path.join(scratch_dir, f"{feed}.{export_format}")
+        csv.write_csv(getattr(f, feed), path) if export_format == "csv" else getattr(f, feed).write.json(path)
+    f.catalogue_assets.write.json(os.path.join(scratch_dir, "catalogue_assets.json"))
+    got = jobs.playback_activity(spark, scratch_dir, Settings(export_format=export_format, multi_line=export_format == "csv"))
+    want = jobs.playback_activity(spark, odd_folder)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
