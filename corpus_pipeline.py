@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import decontamination, pieces, quality, repeated_bytes, simhash
-from reelhouse.llm.common import read, stored
+from reelhouse.llm.common import document_key, read, stored
 from reelhouse.llm.jobs import QUALITY_BAR, quality_model
 
 
@@ -22,10 +22,11 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that share an id count as one document and stay or go together.
+    Rows that share an id count as one document and stay or go together.  Rows without an id
+    stay unless each of them is a near copy of a document with one.
     """
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    first = simhash.near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +38,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    found = decontamination.find_contamination(docs, read(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold passages of the benchmark.
+
+    Rows are told apart by id and text, so a clean text stays where its id is missing or used twice.
+    """
+    found = decontamination.find_contamination(
+        docs.select(document_key().alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    return docs.join(found.where("n_hit > 0").select(F.col("doc_id").alias("hit_key")), document_key() == F.col("hit_key"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
