@@ -27,6 +27,8 @@ MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Longer words are searched one by one, shorter ones all together.
 LONG_WORD = 256
+#: Text encoded at a time; decoding needs about 20 times as much memory.
+BATCH_BYTES = 4 << 20
 
 
 @dataclass
@@ -211,7 +213,9 @@ class PieceModel:
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, `count` numbers long, one after the other."""
     ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
+    out = np.repeat(starts - ends + counts, counts)
+    out += np.arange(len(out))
+    return out
 
 
 def _units(text: bytes) -> list[bytes]:
@@ -252,7 +256,7 @@ def tokenize(documents: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, limit=BATCH_BYTES):
             pieces = encode(batch.column("text"), model)
             known = batch.column("known")
             yield pa.record_batch(
