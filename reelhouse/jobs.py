@@ -485,14 +485,27 @@ def incremental_playback_refresh(spark: SparkSession, folder: str, target: str,
 
 # -- dimensions and state ------------------------------------------------------------------
 
-def household_dimension_history(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return dimensions.household_dimension(_feeds(spark, folder, settings).households).select(
-        *dimensions.HOUSEHOLD_DIMENSION_COLUMNS
-    )
-
-
-def subscription_state_upsert(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return dimensions.subscription_state(entitlement_history(spark, folder, settings))
+def _exported(rows: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    """Rows exported from first_day to last_day (yyyyMMdd); those without a day come before all others."""
+    day = F.coalesce("daydate", F.lit(0))
+    if first_day is not None:
+        rows = rows.where(day >= first_day)
+    return rows if last_day is None else rows.where(day <= last_day)
+
+
+def household_dimension_history(spark: SparkSession, folder: str, settings: Settings = DEFAULT, target: str | None = None,
+                                first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """Merge the household exports of a range of days into the dimension stored at `target` (default: a new one)."""
+    exports = _exported(_feeds(spark, folder, settings).households, first_day, last_day)
+    table = dimensions.store_household_dimension(exports, target or scratch_path(spark, "household-dimension"))
+    return table.select(*dimensions.HOUSEHOLD_DIMENSION_COLUMNS)
+
+
+def subscription_state_upsert(spark: SparkSession, folder: str, settings: Settings = DEFAULT, target: str | None = None,
+                              first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """Merge the entitlement exports of a range of days into the state table stored at `target` (default: a new one)."""
+    exports = _exported(entitlement_history(spark, folder, settings), first_day, last_day)
+    return dimensions.store_subscription_state(exports, target or scratch_path(spark, "subscription-state"))
 
 
 def device_latest_state(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -38,7 +38,7 @@ def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str, paylo
     return first.select(*keys, "peak", "peak_at", *(["peak_payloads"] if payload else []))
 
 
-def island_starts(df: DataFrame, keys: Sequence[str], start: str, end: str, slice_days: int = 366) -> DataFrame:
+def island_starts(df: DataFrame, keys: Sequence[str], start: str, end: str, slice_days: int = 31) -> DataFrame:
     """Each [start, end) date interval (with all its columns) plus `island_start`: the first
     day of its island of overlapping or touching intervals.
 

@@ -4,10 +4,14 @@ Each table is a pure function of the set of rows it has seen, and it keeps the c
 needed to rank a row against later ones.  Merging a new export therefore unions the
 existing table's rows of the keys in the new export with the new rows and ranks those again;
 all other rows pass through.  The result equals a rebuild from all exports.
+
+Stored tables are change logs: a merge writes the rows of the keys it touched and no others.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from reelhouse.functions.codes import code_from_labels
 from reelhouse.functions.timestamps import parse_timestamp
 from reelhouse.operators.relational import desc, first_per_key
 from reelhouse.settings import DEFAULT, Settings
+from reelhouse.streaming.changelog import ChangeLog
 
 HOUSEHOLD_DIMENSION_COLUMNS = [
     "brandid", "household_id", "valid_from", "valid_to", "is_current", "is_deleted", "household_external_id",
@@ -69,13 +74,28 @@ def household_dimension(households: DataFrame) -> DataFrame:
     return _derive_dimension(household_states(households))
 
 
+HOUSEHOLD_KEY = ["brandid", "household_id"]
+
+
 def merge_household_dimension(existing: DataFrame, new_exports: DataFrame) -> DataFrame:
     """Merge new household exports into an existing dimension (same result as a rebuild)."""
     states = household_states(new_exports)
-    touched, others = _split_by_keys(existing, states, ["brandid", "household_id"])
+    touched, others = _split_by_keys(existing, states, HOUSEHOLD_KEY)
     return others.unionByName(_derive_dimension(touched.select(*states.columns).unionByName(states)))
 
 
+def store_household_dimension(new_exports: DataFrame, table: str) -> DataFrame:
+    """Merge new household exports into the dimension stored at `table`, and return it.
+
+    Merges into one table must follow one another; merging an export twice changes nothing.
+    """
+    spark, states = new_exports.sparkSession, household_states(new_exports)
+    log = ChangeLog(table, HOUSEHOLD_KEY, _derive_dimension(states).schema)
+    touched, _ = _split_by_keys(log.current(spark), states, HOUSEHOLD_KEY)
+    log.write_batch(_derive_dimension(touched.select(*states.columns).unionByName(states)), time.time_ns())
+    return log.current(spark)
+
+
 STATE_KEY = ["household_id", "module_id", "create_date"]
 STATE_COLUMNS = [
     "household_id", "module_id", "create_date", "status", "end_date", "cancellation_reason", "cancellation_date",
@@ -118,6 +138,18 @@ def upsert_subscription_state(existing: DataFrame, new_history: DataFrame) -> Da
     return others.unionByName(_rank_states(touched.unionByName(candidates)))
 
 
+def store_subscription_state(new_history: DataFrame, table: str) -> DataFrame:
+    """Merge new entitlement rows into the state table stored at `table`, and return it.
+
+    Merges into one table must follow one another; merging an export twice changes nothing.
+    """
+    spark, candidates = new_history.sparkSession, _state_candidates(new_history)
+    log = ChangeLog(table, STATE_KEY, _rank_states(candidates).schema)
+    touched, _ = _split_by_keys(log.current(spark), candidates, STATE_KEY)
+    log.write_batch(_rank_states(touched.unionByName(candidates)), time.time_ns())
+    return log.current(spark)
+
+
 def device_latest_state(devices: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Latest known state of each device, with its viewing codes."""
     rows = devices.where(F.col("device_id").isNotNull()).withColumn("__upd", parse_timestamp("update_date"))

@@ -236,17 +236,27 @@ def viewing_before_churn(history: DataFrame, valid_sessions: DataFrame, days: in
     )
 
 
-def plan_moves(history: DataFrame) -> DataFrame:
+def plan_moves(history: DataFrame, slice_days: int = 31) -> DataFrame:
     """Moves from one plan to the household's next plan, counted per tenant, month and plan pair.
 
     A household's subscription keys are ordered by create date (then plan id); each key
     after the first is a move from the previous key's plan, dated by its create month.
-    Renewals of the same plan are no moves.
+    Renewals of the same plan are no moves.  Keys are ordered within slices of `slice_days`,
+    and the first of a slice follows the last of the household's slice before.
     """
-    spans = subscription_spans(history).where(F.col("start_day").isNotNull())
-    w = Window.partitionBy("household_id").orderBy("create_date", F.col("module_id").asc_nulls_first())
-    ranked = spans.withColumns({"from_plan": F.lag("module_name").over(w), "__rank": F.row_number().over(w)})
-    moves = ranked.where((F.col("__rank") > 1) & ~F.col("from_plan").eqNullSafe(F.col("module_name")))
+    spans = subscription_spans(history).where(F.col("start_day").isNotNull()).withColumn(
+        "__slice", F.floor(F.unix_date("start_day") / F.lit(slice_days)))
+    w = Window.partitionBy("household_id", "__slice").orderBy("create_date", F.col("module_id").asc_nulls_first())
+    last = spans.groupBy("household_id", "__slice").agg(
+        F.max(F.struct("create_date", "module_id", "module_name")).alias("__last"))
+    earlier = last.select(
+        "household_id", "__slice", F.lag("__last").over(Window.partitionBy("household_id").orderBy("__slice")).alias("__before"))
+    ranked = spans.withColumns({"__previous": F.lag("module_name").over(w), "__rank": F.row_number().over(w)}).join(
+        earlier, ["household_id", "__slice"])
+    first = F.col("__rank") == 1
+    moves = ranked.where(~first | F.col("__before").isNotNull()).withColumn(
+        "from_plan", F.when(first, F.col("__before.module_name")).otherwise(F.col("__previous"))
+    ).where(~F.col("from_plan").eqNullSafe(F.col("module_name")))
     return moves.groupBy(
         "brandid", F.date_format("start_day", "yyyyMM'01'").alias("monthdate"), "from_plan",
         F.col("module_name").alias("to_plan"),

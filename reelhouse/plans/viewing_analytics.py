@@ -126,12 +126,20 @@ def genre_share_monthly(sessions: DataFrame, latest_catalogue: DataFrame) -> Dat
 
 
 def concurrent_streams_peak(sessions: DataFrame) -> DataFrame:
-    """Greatest number of simultaneous sessions per household and start day, with devices at the peak."""
+    """Greatest number of simultaneous sessions per household and start day, with devices at the peak.
+
+    The peak is counted for each hour among the sessions that touch it, so a busy household's
+    day is spread over tasks, and the day takes its greatest hour.  Hours after the start day
+    are left out: a peak is always reached as some session starts.
+    """
     valid = valid_sessions(sessions).where(F.col("et") > F.col("st"))
+    last_hour = F.when(to_day("et") > F.col("day"), 23).otherwise(F.hour("et"))
     keys = ["brandid", "household_id", "day"]
-    peaks = peak_overlap(valid, keys, "st", "et", payload="device")
-    return peaks.select(
-        *keys, F.col("peak").cast("bigint").alias("peak"), F.col("peak_payloads").cast("bigint").alias("peak_devices")
+    by_hour = valid.select(*keys, "st", "et", "device", F.explode(F.sequence(F.hour("st"), last_hour)).alias("hour"))
+    hours = peak_overlap(by_hour, [*keys, "hour"], "st", "et", payload="device")
+    best = F.min(F.struct((-F.col("peak")).alias("falling"), "peak_at", "peak_payloads")).alias("best")
+    return hours.groupBy(*keys).agg(best).select(
+        *keys, (-F.col("best.falling")).cast("bigint").alias("peak"), F.col("best.peak_payloads").cast("bigint").alias("peak_devices")
     )
 
 

@@ -2,7 +2,7 @@
 
 Every micro-batch writes the new values of the keys it changed into its own `batch_id`
 partition (replacing that partition, so a retried batch is written once).  The current
-table takes, per key, the row of the greatest batch id.  Keys may hold NULLs; they are
+table takes, per key, the rows of the greatest batch id.  Keys may hold NULLs; they are
 grouped as equal.
 """
 
@@ -38,9 +38,9 @@ class ChangeLog:
         )
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """Latest row per key over all batches written so far."""
+        """For each key the rows of the latest batch that wrote it."""
         w = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return self.read(spark).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
+        return self.read(spark).withColumn("__rn", F.rank().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
 
 
 class AppendLog:

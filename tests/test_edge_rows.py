@@ -183,3 +183,24 @@ def test_islands_cross_slices_like_a_plain_merge(spark):
             reach = max(reach, e)
             want.append((key, s, e, start))
     assert got == sorted(want)
+
+
+def test_concurrent_streams_cross_hours_and_midnight(spark):
+    import random
+
+    from reelhouse.plans.viewing_analytics import concurrent_streams_peak
+    rng, schema = random.Random(3), schema_of("playback_sessions")
+    base = dt.datetime(2021, 1, 1)
+    # Made-up sessions of two households over two days, many of them longer than an hour.
+    spans = [(house, s := base + dt.timedelta(seconds=rng.randint(0, 172_000)), s + dt.timedelta(seconds=rng.randint(1, 30_000)), f"D{rng.randint(1, 4)}")
+             for house in ("H1", "H2") for _ in range(60)]
+    sessions = spark.createDataFrame([
+        _row(schema, household_id=h, device_id=d, start_timestamp=str(s), end_timestamp=str(e), brandid="b", daydate=20210103)
+        for h, s, e, d in spans], schema)
+    got = {(r.household_id, r.day): (r.peak, r.peak_devices) for r in concurrent_streams_peak(sessions).collect()}
+    want = {}
+    for house, day in {(h, s.date()) for h, s, _, _ in spans}:
+        own = [(s, e, d) for h, s, e, d in spans if h == house and s.date() == day]
+        peak, at = max(((sum(s <= t < e for s, e, _ in own), t) for t, _, _ in own), key=lambda x: (x[0], base - x[1]))
+        want[house, day] = peak, len({d for s, e, d in own if s <= at < e})
+    assert got == want

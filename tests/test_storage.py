@@ -117,6 +117,18 @@ def test_subscription_upsert_day_by_day_equals_one_build(spark, small_folder):
     assert sorted(map(tuple, state.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
 
 
+@pytest.mark.parametrize("name", ["household_dimension_history", "subscription_state_upsert"])
+def test_merges_into_a_stored_table_equal_one_build(spark, odd_folder, scratch_dir, name):
+    job, target = getattr(jobs, name), os.path.join(scratch_dir, "table")
+    job(spark, odd_folder, target=target, last_day=20211130)
+    job(spark, odd_folder, target=target, first_day=20211201, last_day=20220115)
+    for _ in range(2):  # the last range once more, as after a retry
+        got = job(spark, odd_folder, target=target, first_day=20220116)
+        assert_same(got, duck(odd_folder), getattr(storage_sql, name.upper() + "_SQL"))
+    touched = spark.read.parquet(target).groupBy("batch_id").count().count()
+    assert touched == 4
+
+
 def test_refresh_replaces_only_the_window(spark, scratch_dir):
     target = os.path.join(scratch_dir, "activity")
     # Made-up table rows for two tenants over four days.
