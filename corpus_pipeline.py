@@ -20,13 +20,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Rows that share an id count as one document and stay or go together.  Rows without an id
-    stay unless each of them is a near copy of a document with one.
-    """
-    first = simhash.near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Keep one row of each group of near copies, the one with the smallest id; missing ids come last."""
+    return simhash.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

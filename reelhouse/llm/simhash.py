@@ -16,8 +16,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelhouse.llm.common import stored
+from reelhouse.llm.common import stored, with_row_key
 from reelhouse.operators.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -48,15 +49,15 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the 64-bit `print` of every row of `documents`."""
+    """Every row of `documents` with the 64-bit `print` of its text in place of the text."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text.as_py(), shingle) for text in batch.column(1).cast(pa.binary())]
-            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "print"])
+            prints = [fingerprint(text.as_py(), shingle) for text in batch.column("text").cast(pa.binary())]
+            yield batch.drop_columns(["text"]).append_column("print", pa.array(prints, pa.int64()))
 
-    source = documents.select(F.col("doc_id").cast("long"), F.col("text"))
-    return source.mapInArrow(compute, "doc_id long, print long")
+    schema = T.StructType([*documents.drop("text").schema.fields, T.StructField("print", T.LongType())])
+    return documents.mapInArrow(compute, schema)
 
 
 def _counts(value: Column) -> Column:
@@ -132,6 +133,13 @@ def links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFram
     return pairs.select("left_values", "values").mapInArrow(compare, "u long, v long")
 
 
+def _placed(prints: DataFrame, value: str, radius: int) -> DataFrame:
+    """Every distinct `print` with its group (`component`) and the smallest `value` of its rows (`first`)."""
+    groups = connected_components(links(prints, radius)).withColumnRenamed("node", "print")
+    first = prints.groupBy("print").agg(F.min(value).alias("first"))
+    return first.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most `radius` bits.
 
@@ -139,10 +147,22 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, radius:
     of its group (its own if it has no near copy).  Null, empty and blank texts share the
     fingerprint 0 and so form one group with whatever lies near it.
     """
-    prints = stored(fingerprints(documents, shingle), "simhash-prints")
-    groups = connected_components(links(prints, radius)).withColumnRenamed("node", "print")
-    first = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    placed = first.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    prints = stored(fingerprints(documents.select(F.col("doc_id").cast("long"), "text"), shingle), "simhash-prints")
+    placed = _placed(prints, "doc_id", radius)
+    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     by_print = stored(placed.join(smallest, "component").select("print", "component_id"), "simhash-groups")
     return prints.join(by_print, "print").select("doc_id", "print", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """Exactly one row of each group of `near_duplicates`: the one with the smallest doc_id.
+
+    A row without an id is kept only where no row of its group has one.  Among rows that share
+    the id a hash of all their columns decides, so equal tables keep equal rows.
+    """
+    # Ids may be missing or repeated, so rows are told apart by a number stored with them.
+    numbered = stored(with_row_key(documents), "simhash-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*documents.columns).alias("hash"), "row")
+    prints = stored(fingerprints(numbered.select(place.alias("place"), "text"), shingle), "simhash-prints")
+    kept = _placed(prints, "place", radius).groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select(*documents.columns)

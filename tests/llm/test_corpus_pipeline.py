@@ -31,6 +31,15 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert _kept(kept) == sorted([rows[0], rows[2], rows[3], rows[4]], key=repr)
 
 
+def test_near_duplicates_keep_one_row_where_ids_are_missing_or_repeated(spark):
+    a, b, c, d = (_text(seed) for seed in (11, 12, 13, 14))
+    rows = [(7, a), (7, a), (None, a), (None, b), (None, b), (3, c), (7, c), (None, c), (9, d)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, _table(spark, rows), "")
+    assert _kept(kept) == sorted([(7, a), (None, b), (3, c), (9, d)], key=repr)
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert _kept(cut) == _kept(kept)
+
+
 def test_contaminated_rows_go_and_clean_ones_stay(spark, tmp_path):
     passage = _text(9, 20)
     spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
