@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import Numbering, text_batches
+from reelhouse.llm.common import Numbering, stored, text_batches
 
 ORDER = 4
 DISCOUNT = 0.75
-#: About so many documents with a language are learnt from, chosen by a hash of their id.
+#: About so many documents of each language are learnt from, chosen by a hash of their id.
 TRAIN_DOCUMENTS = 20_000
 #: Character runs below this share of their language's runs are left to the shorter runs.
 LEAST_SHARE = 1e-6
@@ -163,15 +163,19 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def train(labelled: DataFrame, most: int = TRAIN_DOCUMENTS) -> LanguageModels | None:
-    """Fit on `labelled` (doc_id, text, lang), of which about `most` rows are used; None without any.
+    """Fit on `labelled` (doc_id, text, lang), of which about `most` rows a language are used; None without any.
 
-    A tenth of the rows is kept out of the counts for calibration.
+    A tenth of these is kept out of the counts for calibration.  Every language with a text that
+    has letters is learnt, however rare it is.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    n = labelled.count()
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    used = int(1_000_000 * min(1.0, most / max(1, n)))
-    sample, kept_out = labelled.where(part < used * 9 // 10), labelled.where((part >= used * 9 // 10) & (part < used))
+    labelled = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang", part.alias("part"))
+    used = F.least(F.lit(1.0), most / F.count(F.lit(1))) * 1_000_000
+    sizes = stored(labelled.groupBy("lang").agg(used.alias("used"), F.min("part").alias("least")), "language-sizes")
+    labelled = labelled.join(F.broadcast(sizes), "lang")
+    # The first row of a language is always counted, as it may be the only one.
+    counted = (F.col("part") < F.col("used") * 0.9) | (F.col("part") == F.col("least"))
+    sample, kept_out = labelled.where(counted), labelled.where(~counted & (F.col("part") < F.col("used")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):

@@ -176,6 +176,13 @@ def test_language_of_held_out_texts(spark, nothing):
     assert language.identify(nothing, None).count() == 0
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    common = [(i, "the other thing", "aa") for i in range(3000)]
+    rare = [(5000 + i, f"щука {chr(0x0430 + i) * 3}", f"r{i:02}") for i in range(20)]
+    model = language.train(spark.createDataFrame(common + rare, "doc_id long, text string, lang string"), most=100)
+    assert model.languages == ["aa", *(lang for _, _, lang in rare)]
+
+
 def test_quality_on_held_out_texts(spark, documents):
     rng = random.Random(4)
     make = lambda good: " ".join(w if good else w + " ***" for w in _words(rng, 80))
