@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import (
-    class_model, decontamination, language, pieces, quality, repeated_bytes, repeated_words, simhash, url_rules, vectors)
+    class_model, collocations, decontamination, language, lexical_search, pieces, quality, repeated_bytes, repeated_words, simhash,
+    token_counts, url_rules, vectors)
 from reelhouse.llm.common import read, remainder
+from reelhouse.session import scratch_path
 
 #: action, host, path
 URL_RULES = [
@@ -19,6 +23,8 @@ URL_RULES = [
 ]
 #: Least probability of good quality for a text to pass.
 QUALITY_BAR = 0.3
+#: Tokens that fit into one training sequence.
+SEQUENCE = 1024
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +96,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest neighbours of every twentieth vector."""
     embeddings = read(spark, folder, "embeddings")
     return vectors.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language the phrases whose words occur together far more often than apart."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, cache: str | None = None, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
+    """Tokens of each document, and whether they exceed one training sequence.
+
+    `cache` names a table of counts that later runs reuse; without one, this run starts its own.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+    counted = token_counts.count_tokens(read(spark, folder, "documents"), path, cache or scratch_path(spark, "token-counts"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE)
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    documents = read(spark, folder, "documents")
+    return lexical_search.search(documents, lexical_search.build_index(documents), read(spark, folder, "benchmark"), 20)
