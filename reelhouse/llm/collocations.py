@@ -36,7 +36,7 @@ BITS = 16
 MOST_BITS = 1 << 32
 _SLICE = 1 << 20
 #: Bytes of text for each group of phrases that one task adds up.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 #: Phrase starts that a task counts at a time.
 _STARTS = 1 << 21
 
