@@ -5,8 +5,8 @@
 
 Without --start/--end the run replaces the whole table, or the tenant's part of it.  With a
 range the run is a date-range refresh: the tenant's event days in [start - window_days, end]
-are replaced and every other tenant and day is left as it is.  Read the table with
-`reelhouse.sources.sinks.read_rows`.  spark.checkpoint.dir must name a shared folder.
+are replaced and every other tenant and day is left as it is.  Tables are plain
+partitioned Parquet.  spark.checkpoint.dir must name a shared folder.
 """
 
 from __future__ import annotations

@@ -441,8 +441,7 @@ def billing_partition_manifest(spark: SparkSession, folder: str, settings: Setti
                                target: str | None = None) -> DataFrame:
     """Write the billing fact partitioned by tenant and day; return row counts per partition as stored."""
     target = target or scratch_path(spark, "fact-billing")
-    replace_rows(fact_billing(spark, folder, settings), target, settings.tenant)
-    return partition_manifest(spark, target)
+    return partition_manifest(replace_rows(fact_billing(spark, folder, settings), target, settings.tenant))
 
 
 RESUMED_BILLING_COLUMNS = ["brandid", "daydate", "monthdate", "userid", "subscriptionid", "paymentmethod",
@@ -453,8 +452,7 @@ def resumed_billing_refresh(spark: SparkSession, folder: str, settings: Settings
                             target: str | None = None) -> DataFrame:
     """Write the billing fact for all days and read it back.
 
-    Readers see a run once it has finished, so one that is stopped midway and started again
-    with the same parameters ends with the same table.
+    One that is stopped midway and started again with the same parameters ends with the same table.
     """
     target = target or scratch_path(spark, "fact-billing")
     return replace_rows(fact_billing(spark, folder, settings), target, settings.tenant).select(*RESUMED_BILLING_COLUMNS)

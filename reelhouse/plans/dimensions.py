@@ -5,21 +5,23 @@ needed to rank a row against later ones.  Merging a new export therefore unions
 existing table's rows of the keys in the new export with the new rows and ranks those again;
 all other rows pass through.  The result equals a rebuild from all exports.
 
-Stored tables are change logs: a merge writes the rows of the keys it touched and no others.
+Stored tables are plain Parquet, partitioned by a hash of the key: a merge reads and rewrites
+only the partitions of the keys it touches.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelhouse.functions.codes import code_from_labels
 from reelhouse.functions.timestamps import parse_timestamp
 from reelhouse.operators.relational import desc, first_per_key
 from reelhouse.settings import DEFAULT, Settings
-from reelhouse.streaming.changelog import ChangeLog
+from reelhouse.sources.sinks import overwrite_partitions, read_table
 
 HOUSEHOLD_DIMENSION_COLUMNS = [
     "brandid", "household_id", "valid_from", "valid_to", "is_current", "is_deleted", "household_external_id",
@@ -27,6 +29,24 @@ HOUSEHOLD_DIMENSION_COLUMNS = [
 ]
 
 
+#: Partitions of a stored table.  More make small merges cheaper and files smaller.
+PARTS = 64
+
+
+def _merge_into(table: str, keys: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame], new: DataFrame,
+                empty: DataFrame) -> DataFrame:
+    """Store merge(rows of the partitions that `new` touches, `new`) in their place; returns the whole table.
+
+    `empty` has the table's columns.
+    """
+    spark, part = new.sparkSession, F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+    stored = read_table(spark, table, StructType([*empty.schema, StructField("part", IntegerType())]))
+    touched = [row["part"] for row in new.select(part.alias("part")).distinct().collect()]  # PARTS at most
+    merged = merge(stored.where(F.col("part").isin(touched)).drop("part"), new)
+    overwrite_partitions(merged.withColumn("part", part), table, "part")
+    return read_table(spark, table, stored.schema).drop("part")
+
+
 def _split_by_keys(existing: DataFrame, new: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows of `existing` whose keys `new` has, and the others (NULL keys match each other)."""
     changed = new.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
@@ -77,23 +97,23 @@ def household_dimension(households: DataFrame) -> DataFrame:
 HOUSEHOLD_KEY = ["brandid", "household_id"]
 
 
-def merge_household_dimension(existing: DataFrame, new_exports: DataFrame) -> DataFrame:
-    """Merge new household exports into an existing dimension (same result as a rebuild)."""
-    states = household_states(new_exports)
+def _merge_states(existing: DataFrame, states: DataFrame) -> DataFrame:
     touched, others = _split_by_keys(existing, states, HOUSEHOLD_KEY)
     return others.unionByName(_derive_dimension(touched.select(*states.columns).unionByName(states)))
 
 
+def merge_household_dimension(existing: DataFrame, new_exports: DataFrame) -> DataFrame:
+    """Merge new household exports into an existing dimension (same result as a rebuild)."""
+    return _merge_states(existing, household_states(new_exports))
+
+
 def store_household_dimension(new_exports: DataFrame, table: str) -> DataFrame:
     """Merge new household exports into the dimension stored at `table`, and return it.
 
     Merges into one table must follow one another; merging an export twice changes nothing.
     """
-    spark, states = new_exports.sparkSession, household_states(new_exports)
-    log = ChangeLog(table, HOUSEHOLD_KEY, _derive_dimension(states).schema)
-    touched, _ = _split_by_keys(log.current(spark), states, HOUSEHOLD_KEY)
-    log.write_batch(_derive_dimension(touched.select(*states.columns).unionByName(states)), time.time_ns())
-    return log.current(spark)
+    states = household_states(new_exports)
+    return _merge_into(table, HOUSEHOLD_KEY, _merge_states, states, _derive_dimension(states))
 
 
 STATE_KEY = ["household_id", "module_id", "create_date"]
@@ -131,23 +151,23 @@ def subscription_state(history: DataFrame) -> DataFrame:
     return _rank_states(_state_candidates(history))
 
 
-def upsert_subscription_state(existing: DataFrame, new_history: DataFrame) -> DataFrame:
-    """Merge new entitlement rows into an existing state table by key (same result as one build)."""
-    candidates = _state_candidates(new_history)
+def _merge_candidates(existing: DataFrame, candidates: DataFrame) -> DataFrame:
     touched, others = _split_by_keys(existing.select(*STATE_COLUMNS), candidates, STATE_KEY)
     return others.unionByName(_rank_states(touched.unionByName(candidates)))
 
 
+def upsert_subscription_state(existing: DataFrame, new_history: DataFrame) -> DataFrame:
+    """Merge new entitlement rows into an existing state table by key (same result as one build)."""
+    return _merge_candidates(existing, _state_candidates(new_history))
+
+
 def store_subscription_state(new_history: DataFrame, table: str) -> DataFrame:
     """Merge new entitlement rows into the state table stored at `table`, and return it.
 
     Merges into one table must follow one another; merging an export twice changes nothing.
     """
-    spark, candidates = new_history.sparkSession, _state_candidates(new_history)
-    log = ChangeLog(table, STATE_KEY, _rank_states(candidates).schema)
-    touched, _ = _split_by_keys(log.current(spark), candidates, STATE_KEY)
-    log.write_batch(_rank_states(touched.unionByName(candidates)), time.time_ns())
-    return log.current(spark)
+    candidates = _state_candidates(new_history)
+    return _merge_into(table, STATE_KEY, _merge_candidates, candidates, _rank_states(candidates))
 
 
 def device_latest_state(devices: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

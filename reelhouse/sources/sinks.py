@@ -1,72 +1,89 @@
-"""Warehouse tables stored as runs, partitioned by tenant and day.
+"""Warehouse tables as plain Parquet folders, partitioned by tenant and day.
 
-    <table>/rows/run=<id>/brandid=<tenant>/daydate=<day>/    the rows that a run wrote
-    <table>/runs/                                            one record for each finished run
-
-A record names the tenant and the days that its run replaces.  For every tenant and day
-readers take the rows of the newest run that replaced it.  A run therefore becomes visible
-whole and at once, one that stops midway leaves nothing that readers see, days that lost
-all rows are empty, and no stored file is ever removed.
+Any reader of partitioned Parquet understands them.  A run overwrites the partitions it has
+rows for, as Spark does it: they are written aside and swapped in at the end.  Partitions that
+it should replace but has no rows for are emptied afterwards.  A run that stops midway and
+starts again with the same parameters ends with the same table.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 PARTITION_COLUMNS = ("brandid", "daydate")
-RUNS = "run long, brandid string, first_day int, last_day int, columns string"
 
 
-def replace_rows(rows: DataFrame, table: str, tenant: str | None = None,
-                 first_day: int | None = None, last_day: int | None = None) -> DataFrame:
-    """Store `rows` in place of the table's rows of `tenant` (None: all) from first_day to last_day (None: all days).
+def read_table(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows stored at `table`; none where nothing has been stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    Rows outside that range are left out.  Returns the stored table.  Runs on one table must
-    follow one another.  A `rebalance` before the write keeps file sizes even when one tenant
-    holds most rows.
+
+def overwrite_partitions(rows: DataFrame, table: str, *partition_columns: str) -> None:
+    """Replace exactly the partitions that `rows` has rows for.
+
+    A `rebalance` before the write keeps file sizes even when one partition holds most rows.
     """
-    spark, run = rows.sparkSession, time.time_ns()
-    if tenant is not None:
-        rows = rows.where(F.col("brandid") == F.lit(tenant))
-    if first_day is not None:
-        rows = rows.where(F.col("daydate") >= first_day)
-    if last_day is not None:
-        rows = rows.where(F.col("daydate") <= last_day)
-    rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{table}/rows/run={run}")
-    record = spark.createDataFrame([(run, tenant, first_day, last_day, rows.schema.json())], RUNS)
-    record.coalesce(1).write.mode("append").parquet(f"{table}/runs")
-    return read_rows(spark, table)
+    rows.hint("rebalance", *partition_columns).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*partition_columns).parquet(table)
 
 
-def _replaces(run: Row) -> Column:
-    covered = F.lit(True) if run["brandid"] is None else F.col("brandid") == F.lit(run["brandid"])
-    if run["first_day"] is not None:
-        covered &= F.col("daydate") >= run["first_day"]
-    if run["last_day"] is not None:
-        covered &= F.col("daydate") <= run["last_day"]
-    return covered
+def empty_partitions(spark: SparkSession, table: str, partitions: Sequence[tuple[str | None, int | None]]) -> None:
+    """Overwrite partitions of tenant and day with no rows."""
+    if not partitions:
+        return
+    name = f"emptied_{uuid.uuid4().hex}"
+    nothing = spark.createDataFrame([], "none int")
+    # Days are text here, as Spark cannot name a missing one of another type.
+    spark.sql(f"CREATE TABLE {name} (none int, brandid string, daydate string) USING parquet "
+              f"PARTITIONED BY (brandid, daydate) LOCATION {{place}}", place=table)
+    for partition in partitions:
+        named = {c: str(v) for c, v in zip(PARTITION_COLUMNS, partition) if v is not None}
+        spec = ", ".join(f"{c} = {{{c}}}" if c in named else f"{c} = NULL" for c in PARTITION_COLUMNS)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {{nothing}}", nothing=nothing, **named)
+    spark.sql(f"DROP TABLE {name}")  # the definition only; the folder is no property of it
 
 
-def read_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows of a table.
+def _files(rows: DataFrame) -> set[tuple[str | None, int | None, str]]:
+    """Partition and name of every file that holds rows; reads no column."""
+    return set(map(tuple, rows.select(*PARTITION_COLUMNS, "_metadata.file_name").distinct().collect()))
 
-    The driver reads one small record for each run.  The choice of runs is a filter on
-    partition columns, so replaced files are not opened.
-    """
-    runs = spark.read.schema(RUNS).parquet(f"{table}/runs").orderBy(F.desc("run")).collect()
-    columns = StructType.fromJson(json.loads(runs[0]["columns"]))
-    stored = spark.read.schema(StructType([*columns, StructField("run", LongType())])).parquet(f"{table}/rows")
-    full = [i for i, run in enumerate(runs) if run["brandid"] is run["first_day"] is run["last_day"] is None]
-    runs = runs[: full[0] + 1] if full else runs  # what replaced everything hides all before it
-    current = F.coalesce(*(F.when(_replaces(run), F.lit(run["run"])) for run in runs))
-    return stored.where(F.col("run") == current).select(*columns.names)
+
+def _covered(tenant: str | None, first_day: int | None, last_day: int | None) -> Column:
+    covered = F.lit(True) if tenant is None else F.col("brandid") == F.lit(tenant)
+    if first_day is not None:
+        covered &= F.col("daydate") >= first_day
+    return covered if last_day is None else covered & (F.col("daydate") <= last_day)
 
 
-def partition_manifest(spark: SparkSession, table: str) -> DataFrame:
+def replace_rows(rows: DataFrame, table: str, tenant: str | None = None,
+                 first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """Store `rows` in place of the table's rows of `tenant` (None: all) from first_day to last_day (None: all days).
+
+    Rows outside that range are left out, and all other partitions keep their files.  Returns
+    the stored table.  Runs on one table must follow one another.
+    """
+    spark, covered = rows.sparkSession, _covered(tenant, first_day, last_day)
+    stored = lambda: read_table(spark, table, rows.schema)
+    old = stored()
+    before = _files(old.where(covered)) if old.inputFiles() else set()
+    overwrite_partitions(rows.where(covered), table, *PARTITION_COLUMNS)
+    if before:
+        left = before & _files(stored().where(covered))
+        empty_partitions(spark, table, sorted({(brand, day) for brand, day, _ in left}, key=repr))
+    return stored()
+
+
+def partition_manifest(table: DataFrame) -> DataFrame:
     """Row counts per (brandid, daydate) partition of a stored table, NULL partitions included."""
-    return read_rows(spark, table).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    return table.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reelhouse.sources.sinks import read_table
+
 
 class ChangeLog:
     def __init__(self, path: str, keys: Sequence[str], schema: StructType):
@@ -24,9 +26,7 @@ class ChangeLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row written, with its batch_id."""
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(self.path)
-        return spark.read.schema(schema).parquet(self.path)
+        return read_table(spark, self.path, StructType([*self.schema, StructField("batch_id", LongType())]))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (

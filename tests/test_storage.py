@@ -13,7 +13,7 @@ from reelhouse.schemas import schema_of
 from reelhouse.settings import Settings
 from reelhouse.sources import csv, typed
 from reelhouse.sources.feeds import Feeds
-from reelhouse.sources.sinks import read_rows, replace_rows
+from reelhouse.sources.sinks import read_table, replace_rows
 from tests.oracle import assert_same, duck
 
 NAMES = [
@@ -85,9 +85,8 @@ def test_resumed_refresh_after_a_stop(spark, odd_folder, scratch_dir):
     # An older finished run with a day that is no longer produced, then a run that stopped
     # after some partitions, with the staging folder of its unfinished job left behind.
     replace_rows(fact.withColumn("daydate", F.lit(20010101)), target)
-    stopped = os.path.join(target, "rows", "run=1")
-    fact.where(F.col("daydate") < 20211201).write.partitionBy("brandid", "daydate").parquet(stopped)
-    os.makedirs(os.path.join(stopped, "_temporary", "0", "brandid=x", "daydate=1"))
+    fact.where(F.col("daydate") < 20211201).write.mode("append").partitionBy("brandid", "daydate").parquet(target)
+    os.makedirs(os.path.join(target, "_temporary", "0", "brandid=x", "daydate=1"))
     got = jobs.resumed_billing_refresh(spark, odd_folder, target=target)
     assert_same(got, duck(odd_folder), storage_sql.RESUMED_BILLING_REFRESH_SQL)
 
@@ -125,8 +124,16 @@ def test_merges_into_a_stored_table_equal_one_build(spark, odd_folder, scratch_d
     for _ in range(2):  # the last range once more, as after a retry
         got = job(spark, odd_folder, target=target, first_day=20220116)
         assert_same(got, duck(odd_folder), getattr(storage_sql, name.upper() + "_SQL"))
-    touched = spark.read.parquet(target).groupBy("batch_id").count().count()
-    assert touched == 4
+    assert spark.read.parquet(target).count() == got.count()
+
+
+def test_a_small_merge_rewrites_few_files(spark, odd_folder, scratch_dir):
+    households = Feeds(spark, odd_folder).households
+    dimensions.store_household_dimension(households, scratch_dir)
+    before = set(spark.read.parquet(scratch_dir).inputFiles())
+    one = households.where("household_id like 'HH%'").limit(1)
+    dimensions.store_household_dimension(one, scratch_dir)
+    assert len(before - set(spark.read.parquet(scratch_dir).inputFiles())) == 1
 
 
 def test_refresh_replaces_only_the_window(spark, scratch_dir):
@@ -162,12 +169,12 @@ def test_full_run_of_a_tenant_leaves_no_stale_days(spark, scratch_dir):
     assert sorted(r.n for r in got) == [3, 4, 5]
     assert sorted(r.n for r in replace_rows(make([]), target, "t1").collect()) == [3, 4]
     assert replace_rows(make([]), target).count() == 0
-    assert read_rows(spark, target).columns == ["brandid", "daydate", "n"]
+    assert read_table(spark, target, "n int, brandid string, daydate int").count() == 0
 
 
 def test_typed_feed_stores_its_quarantine(spark, odd_folder, scratch_dir):
     valid = jobs.typed_session_feed(spark, odd_folder, target=scratch_dir)
-    bad = read_rows(spark, os.path.join(scratch_dir, "quarantine"))
+    bad = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
     assert bad.where("reason is null").count() == 0 < bad.count()
     assert valid.count() + bad.count() == Feeds(spark, odd_folder).playback_sessions.count()
 
