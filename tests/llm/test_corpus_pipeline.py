@@ -54,10 +54,11 @@ def test_no_documents(spark, stage):
     assert stage(spark, _table(spark, []), "").count() == 0
 
 
-def test_repeated_passages_are_cut_whole(spark):
-    shared = _text(7, 120)
+def test_repeated_passages_stay_in_the_first_document(spark):
+    shared = _text(7, 50)
     rows = [(1, f"{_text(1)} | {shared} | é"), (2, f"{_text(2)} / {shared} / ü"), (None, _text(3)), (4, None)]
     kept = corpus_pipeline.cut_repeated_passages(spark, _table(spark, rows), "")
     texts = {r["doc_id"]: r["text"] for r in kept.collect()}
-    assert shared not in texts[1] + texts[2] and texts[1].endswith("| é") and texts[None] == rows[2][1]
+    assert texts[1] == rows[0][1] and texts[None] == rows[2][1]
+    assert shared not in texts[2] and texts[2].startswith(_text(2)) and texts[2].endswith("/ ü")
     assert all(r["n_chars"] == len(r["text"] or "") for r in kept.collect())

@@ -63,6 +63,25 @@ def test_repeated_bytes(documents, nothing, rows, monkeypatch, crowded):
     assert repeated_bytes.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [repeated_bytes.CROWDED, 1])
+def test_later_copies_of_byte_passages(documents, rows, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_bytes, "CROWDED", crowded)
+    texts = [(r[0], (r[1] or "").encode()) for r in rows]
+    kept_by_id = {}
+    for doc_id, b in texts:
+        for i in range(len(b) - 149):
+            kept_by_id.setdefault(b[i : i + 150], set()).add(doc_id)
+    want = []
+    for doc_id, b in texts:
+        gone = np.zeros(len(b), bool)
+        for i in range(len(b) - 149):
+            if min(kept_by_id[b[i : i + 150]]) < doc_id:
+                gone[i : i + 150] = True
+        want.append((doc_id, np.frombuffer(b, np.uint8)[~gone].tobytes()))
+    got = repeated_bytes.remove_repeats(documents, 150, keep_first=True).select("document.doc_id", "kept").collect()
+    _same([(r[0], bytes(r[1])) for r in got], want)
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(1)
     for _ in range(300):
