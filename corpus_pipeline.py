@@ -13,6 +13,9 @@ from reelhouse.llm import decontamination, pieces, quality, repeated_bytes, simh
 from reelhouse.llm.common import document_key, read, stored
 from reelhouse.llm.jobs import QUALITY_BAR, quality_model
 
+#: Bytes of the shortest passage that counts as repeated, well below what fifty words take up.
+PASSAGE = 200
+
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
@@ -25,9 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut byte strings that occur more than once; what is left of a cut character turns into U+FFFD."""
-    found = repeated_bytes.remove_repeats(docs)
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    """Cut passages of PASSAGE bytes or more that an earlier document holds too.
+
+    The first copy stays, and texts without such a passage stay as they are; null texts become empty.
+    """
+    found = repeated_bytes.remove_repeats(docs, PASSAGE, keep_first=True)
+    text = F.col("kept").cast("string")
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return found.select(*(columns.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
