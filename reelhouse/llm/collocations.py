@@ -37,8 +37,10 @@ MOST_BITS = 1 << 32
 _SLICE = 1 << 20
 #: Bytes of text for each group of phrases that one task adds up.
 PART_BYTES = 4 << 20
+#: Bytes of text whose phrases a task holds at a time.
+BATCH_BYTES = 4 << 20
 #: Phrase starts that a task counts at a time.
-_STARTS = 1 << 21
+_STARTS = 1 << 20
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TABLE = bytes.maketrans(
@@ -69,7 +71,7 @@ def _words(lang: str, texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndar
     found = []
     text, start = b"\n".join(texts).translate(_TABLE), 0
     while start < len(text):  # cut at blanks, so that a very long text never becomes one list of words
-        end = text.find(b" ", start + (8 << 20))
+        end = text.find(b" ", start + BATCH_BYTES)
         end = len(text) if end < 0 else end
         ids = numbering.of(text[start:end].replace(b"\n", b" \n ").split(b" "))
         found.append(ids[ids != 1])
@@ -125,7 +127,7 @@ def count_phrases(documents: DataFrame, least: int, proposed: np.ndarray | None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed, missed = shared.value
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, limit=BATCH_BYTES):
             langs = batch.column("lang").dictionary_encode()
             for i, lang in enumerate(langs.dictionary.to_pylist()):
                 words, pool, hashes = _words(lang, batch.column("text").filter(pc.equal(langs.indices, i)).to_pylist())
