@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import billing
+from reelhouse.plans import audience, billing
 from reelhouse.plans import catalogue as cat
 from reelhouse.plans import lifecycle
-from reelhouse.plans import dimensions, feed_health, refresh, subscriptions, viewing, viewing_analytics as va
+from reelhouse.plans import dimensions, feed_health, refresh, subscriptions, viewing, viewing_analytics as va, warehouse
 from reelhouse.quality import checks
 from reelhouse.settings import DEFAULT, Settings
 from reelhouse.schemas import schema_of
@@ -339,6 +340,22 @@ def plan_moves(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -
     return subscriptions.plan_moves(entitlement_history(spark, folder, settings))
 
 
+def unentitled_viewing(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Plans of every tenant count; `settings.tenant` restricts the sessions."""
+    return audience.unentitled_viewing(
+        va.valid_sessions(_sessions(spark, folder, settings)), entitlement_history(spark, folder, replace(settings, tenant=None)))
+
+
+def title_audience_curve(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    return audience.title_audience_curve(_sessions(spark, folder, settings), _titles(spark, folder, settings))
+
+
+def registration_cohorts(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Viewing and payments count in any tenant; `settings.tenant` restricts the households."""
+    every = _every_tenant(spark, folder, settings)
+    return audience.registration_cohorts(_feeds(spark, folder, settings).households, every.playback_sessions, every.transactions)
+
+
 # -- feed health ---------------------------------------------------------------------------
 
 RAW_FEEDS = ["playback_sessions", "playback_logs", "entitlements", "entitlement_cancellations", "households",
@@ -429,6 +446,14 @@ def vendor_document_load(spark: SparkSession, folder: str, settings: Settings =
     return load_typed_feed(spark, folder, "vendor_documents", settings, target)
 
 
+def feed_quarantine(spark: SparkSession, folder: str, settings: Settings = DEFAULT, target: str | None = None) -> DataFrame:
+    """Store what the typed loads reject, with every reason, in one table to repair and load again from."""
+    feeds = _feeds(spark, folder, settings)
+    found = reduce(DataFrame.unionByName, (typed.rejected_rows(getattr(feeds, feed), feed) for feed in typed.QUARANTINED_FEEDS))
+    stored = replace_rows(found, target or scratch_path(spark, "feed-quarantine"), settings.tenant)
+    return stored.select("feed", "brandid", "daydate", "reasons", "record")
+
+
 def csv_feed_roundtrip(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
                        path: str | None = None) -> DataFrame:
     """Session exports written as comma-separated text and read back under the declared schema."""
@@ -468,6 +493,20 @@ def history_horizon(spark: SparkSession, folder: str, settings: Settings = DEFAU
     )
 
 
+def warehouse_build(spark: SparkSession, folder: str, settings: Settings = DEFAULT, target: str | None = None,
+                    end: dt.date | None = None, months: int = 24, start: dt.date | None = None) -> DataFrame:
+    """Build the five warehouse tables from one folder of exports and store them below `target`.
+
+    Facts keep `months` of history before `end` (default: the last export day of the sessions).
+    With `start` only the days from there on are replaced.  Returns rows per table, tenant and day.
+    """
+    if end is None:
+        end = subscriptions.export_day_span(_feeds(spark, folder, settings).playback_sessions)[1]
+    jobs = (fact_catalogue, fact_playbacks, playback_activity, fact_billing, fact_useractivity)
+    tables = {job.__name__: job(spark, folder, settings) for job in jobs}
+    return warehouse.store_tables(tables, target or scratch_path(spark, "warehouse"), end, months, settings.tenant, start)
+
+
 INCREMENTAL_COLUMNS = ["userid", "viewerid", "subscriptionid", "producttype", "hourdate", "contentid",
                        "playbacktime", "brandid", "daydate"]
 

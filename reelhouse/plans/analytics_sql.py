@@ -115,7 +115,7 @@ SELECT brandid, monthdate, subscriptionid, producttype, CAST(sum(playbacktime) A
 FROM ({PLAYBACK_ACTIVITY_SQL}) GROUP BY ALL
 """
 
-_SPANS = f"""
+SUBSCRIPTION_DAYS = f"""
 (WITH h AS (
   SELECT user_id, household_id, module_type, module_id, module_name, status, brandid, daydate,
     {ts('create_date')} AS create_date, {ts('end_date')} AS end_date, {ts('cancellation_date')} AS cancellation_date
@@ -142,14 +142,14 @@ _DAYS = """
 ACTIVE_SUBSCRIPTIONS_DAILY_SQL = f"""
 WITH d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM {_DAYS})
 SELECT d.day, s.brandid, s.module_name, count(*) AS active
-FROM d JOIN {_SPANS} s ON s.start_day <= d.day AND (s.end_day IS NULL OR d.day < s.end_day)
+FROM d JOIN {SUBSCRIPTION_DAYS} s ON s.start_day <= d.day AND (s.end_day IS NULL OR d.day < s.end_day)
 GROUP BY ALL
 """
 
 MONTHLY_CHURN_SQL = f"""
 WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE) AS month FROM {_DAYS}),
 b AS (SELECT DISTINCT brandid FROM (SELECT brandid FROM entitlements UNION ALL SELECT brandid FROM entitlement_cancellations)),
-s AS (SELECT * FROM {_SPANS} WHERE start_day IS NOT NULL),
+s AS (SELECT * FROM {SUBSCRIPTION_DAYS} WHERE start_day IS NOT NULL),
 g AS (
   SELECT b.brandid, m.month,
     (SELECT count(*) FROM s WHERE s.brandid = b.brandid AND s.start_day <= m.month AND (s.end_day IS NULL OR m.month < s.end_day)) AS opening,
@@ -167,7 +167,7 @@ FROM g
 SUBSCRIPTION_SPELLS_SQL = f"""
 WITH s AS (
   SELECT brandid, household_id, module_id, start_day, coalesce(end_day, (SELECT hi + 1 FROM {_DAYS})) AS stop
-  FROM {_SPANS} WHERE start_day IS NOT NULL
+  FROM {SUBSCRIPTION_DAYS} WHERE start_day IS NOT NULL
 ), s2 AS (SELECT * FROM s WHERE stop > start_day),
 o AS (
   SELECT *, (SELECT max(x.stop) FROM s2 x WHERE x.brandid = s2.brandid AND x.household_id = s2.household_id
@@ -182,7 +182,7 @@ FROM i GROUP BY brandid, household_id, isl
 """
 
 SUBSCRIPTION_REACTIVATIONS_SQL = f"""
-WITH s AS (SELECT * FROM {_SPANS}),
+WITH s AS (SELECT * FROM {SUBSCRIPTION_DAYS}),
 c AS (
   SELECT a.household_id, a.module_id AS ended_module_id, a.create_date AS ended_create_date, a.end_day,
     b.module_id AS next_module_id, b.start_day AS next_start_day,
@@ -249,7 +249,7 @@ FROM u GROUP BY household_id HAVING count(DISTINCT brandid) >= 2
 VIEWING_BEFORE_CHURN_SQL = f"""
 WITH d AS (
   SELECT household_id, CAST(st AS DATE) AS day, sum({secs_between('st', 'et')}) AS ws FROM {_V} GROUP BY ALL
-), e AS (SELECT * FROM {_SPANS} WHERE end_day IS NOT NULL)
+), e AS (SELECT * FROM {SUBSCRIPTION_DAYS} WHERE end_day IS NOT NULL)
 SELECT e.household_id, e.module_id, e.create_date, e.brandid, e.module_name, e.end_day,
   CAST(coalesce(sum(d.ws) FILTER (WHERE d.day >= e.end_day - 28), 0) AS BIGINT) AS last_seconds,
   CAST(coalesce(sum(d.ws) FILTER (WHERE d.day < e.end_day - 28), 0) AS BIGINT) AS prior_seconds,
@@ -263,7 +263,7 @@ GROUP BY e.household_id, e.module_id, e.create_date, e.brandid, e.module_name, e
 PLAN_MOVES_SQL = f"""
 WITH s AS (
   SELECT *, lag(module_name) OVER w AS from_plan, row_number() OVER w AS rk
-  FROM {_SPANS} WHERE start_day IS NOT NULL
+  FROM {SUBSCRIPTION_DAYS} WHERE start_day IS NOT NULL
   WINDOW w AS (PARTITION BY household_id ORDER BY create_date, module_id NULLS FIRST)
 )
 SELECT brandid, strftime(start_day, '%Y%m') || '01' AS monthdate, from_plan, module_name AS to_plan,

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import day_key_to_date
 from reelhouse.operators.intervals import island_starts
-from reelhouse.operators.relational import desc, first_per_key
 
 KEY = ["household_id", "module_id", "create_date"]
 
@@ -24,21 +23,12 @@ def subscription_spans(history: DataFrame) -> DataFrame:
 
     brandid and module_name come from the key's latest export (ties: greatest module_name, then brandid).
     """
-    rows = history.where(F.col("household_id").isNotNull())
-    ends = rows.groupBy(*KEY).agg(
-        F.least(
-            F.min("cancellation_date"),
-            F.min(F.when(F.col("status") == F.lit("INACTIVE"), F.col("end_date"))),
-        ).alias("__end")
-    )
-    latest = first_per_key(rows, KEY, [desc("daydate"), desc("module_name"), desc("brandid")]).select(*KEY, "brandid", "module_name")
-    ends = ends.select(*[F.col(k).alias(f"__{k}") for k in KEY], "__end")
-    cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in KEY]
-    return latest.join(ends, cond, "inner").select(
-        *KEY, "brandid", "module_name",
-        F.to_date("create_date").alias("start_day"),
-        F.to_date("__end").alias("end_day"),
-    )
+    ended = F.least(F.min("cancellation_date"), F.min(F.when(F.col("status") == F.lit("INACTIVE"), F.col("end_date"))))
+    latest = F.max(F.struct("daydate", "module_name", "brandid"))
+    keys = history.where(F.col("household_id").isNotNull()).groupBy(*KEY).agg(ended.alias("__end"), latest.alias("__latest"))
+    return keys.select(
+        *KEY, "__latest.brandid", "__latest.module_name",
+        F.to_date("create_date").alias("start_day"), F.to_date("__end").alias("end_day"))
 
 
 def _segments(deltas: DataFrame, keys: list[str]) -> DataFrame:

@@ -34,6 +34,41 @@ def _bad_day() -> Column:
     return day_key_to_date("daydate").isNull()
 
 
+def _blank(column: str) -> Column:
+    return F.col(column).isNull() | (F.regexp_replace(column, r"\s", "") == F.lit(""))
+
+
+def _broken_rules(feed: str) -> dict[str, Column]:
+    """What makes a row of a feed invalid; no rule yields NULL where it is broken."""
+    unread = lambda column: parse_timestamp(column).isNull()
+    if feed == "playback_sessions":
+        return {"household_id": F.col("household_id").isNull(), "start_timestamp": unread("start_timestamp"), "daydate": _bad_day()}
+    if feed == "transactions":
+        return {"create_date": unread("create_date"), "household_id": F.col("household_id").isNull(),
+                "module_type": F.col("module_type").isNull(), "daydate": _bad_day()}
+    if feed == "households":
+        return {"household_id": _blank("household_id"), "dates": unread("create_date") & unread("update_date")}
+    if feed == "vendor_documents":
+        kind, body = F.col("contentObject.metadata.objectType"), F.col("contentObject")
+        known = ((kind == "tvShowEpisode") & body["tvShowEpisode"].isNotNull()) | ((kind == "video") & body["video"].isNotNull())
+        return {"ids": F.get("contentObject.metadata.ids", F.lit(0)).isNull(), "object": ~F.coalesce(known, F.lit(False))}
+    raise ValueError(f"no typed load for {feed!r}")
+
+
+QUARANTINED_FEEDS = ("playback_sessions", "transactions", "households", "vendor_documents")
+
+
+def rejected_rows(raw: DataFrame, feed: str) -> DataFrame:
+    """Rows that the typed load of a feed rejects, each with every rule it breaks and the whole row as JSON.
+
+    `from_json` with the feed's schema restores a record, NULLs included.  Repeated rows are kept.
+    """
+    reasons = F.array_compact(F.array(*(F.when(broken, F.lit(name)) for name, broken in _broken_rules(feed).items())))
+    record = F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"})
+    marked = raw.select(F.lit(feed).alias("feed"), "brandid", "daydate", F.array_join(reasons, ",").alias("reasons"), record.alias("record"))
+    return marked.where("reasons <> ''")
+
+
 def typed_sessions(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Session exports typed: times parsed, media positions as whole numbers."""
     typed = {

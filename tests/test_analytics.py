@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelhouse import jobs
-from reelhouse.plans import analytics_sql
+from reelhouse.plans import analytics_sql, audience_sql
 from reelhouse.plans import viewing_analytics as va
 from reelhouse.sources.feeds import Feeds
 from tests.oracle import assert_same, duck
@@ -31,12 +31,15 @@ NAMES = [
     "cross_tenant_households",
     "viewing_before_churn",
     "plan_moves",
+    "unentitled_viewing",
+    "title_audience_curve",
+    "registration_cohorts",
 ]
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb_on_odd_rows(spark, odd_folder, name):
-    assert_same(getattr(jobs, name)(spark, odd_folder), duck(odd_folder), getattr(analytics_sql, name.upper() + "_SQL"))
+    assert_same(getattr(jobs, name)(spark, odd_folder), duck(odd_folder), {**vars(analytics_sql), **vars(audience_sql)}[name.upper() + "_SQL"])
 
 
 def _valid(spark, folder):

@@ -45,6 +45,20 @@ def test_valid_plus_quarantined_is_input(spark, odd_folder, loader, feed):
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
+def test_rejected_rows_have_every_reason_and_can_be_restored(spark, odd_folder):
+    feeds = Feeds(spark, odd_folder)
+    found = jobs.feed_quarantine(spark, odd_folder).cache()
+    for feed, loader in jobs.TYPED_LOADERS.items():
+        raw, own = getattr(feeds, feed), found.where(F.col("feed") == feed)
+        _, bad = loader(raw)
+        restored = own.select(F.from_json("record", raw.schema).alias("r")).select("r.*")
+        assert sorted(map(repr, restored.collect())) == sorted(map(repr, bad.drop("reason").collect()))
+    # Made-up rows that break several rules at once.
+    row = spark.createDataFrame([(None, " ", "soon")], "brandid string, household_id string, create_date string").select(
+        *(F.col(c) if c in ("household_id", "create_date") else F.lit(None).cast(t).alias(c) for c, t in feeds.households.dtypes))
+    assert typed.rejected_rows(row, "households").first()["reasons"] == "household_id,dates"
+
+
 def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     # Made-up session rows with separators, quotes, blanks, line breaks and non-Latin text.
     cols = [c.split()[0] for c in schema_of("playback_sessions").split(", ")]
