@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import audience, billing
+from reelhouse.plans import audience, billing, churn
 from reelhouse.plans import catalogue as cat
 from reelhouse.plans import lifecycle
 from reelhouse.plans import dimensions, feed_health, refresh, subscriptions, viewing, viewing_analytics as va, warehouse
@@ -350,6 +350,12 @@ def title_audience_curve(spark: SparkSession, folder: str, settings: Settings =
     return audience.title_audience_curve(_sessions(spark, folder, settings), _titles(spark, folder, settings))
 
 
+def churn_risk_scores(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                      day: dt.date = dt.date(2022, 3, 1)) -> DataFrame:
+    f = _feeds(spark, folder, settings)
+    return churn.churn_risk_scores(entitlement_history(spark, folder, settings), f.transactions, f.playback_sessions, day)
+
+
 def registration_cohorts(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     """Viewing and payments count in any tenant; `settings.tenant` restricts the households."""
     every = _every_tenant(spark, folder, settings)
