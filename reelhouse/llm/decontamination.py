@@ -3,7 +3,9 @@
 Of every ten-word window both sides keep the smallest hash of its five-word runs, so equal
 windows always keep an equal fingerprint.  Fingerprints are joined, each hit is extended to
 the windows it stands for, and their words are compared in full.  Everything is DataFrame
-operators; only windows next to a hit are ever shuffled.
+operators; only windows next to a hit are ever shuffled.  A benchmark that is too large to be
+sent to every executor meets fingerprints without words; the texts of documents with a hit are
+fetched afterwards.
 """
 
 from __future__ import annotations
@@ -84,13 +86,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = _item_windows(benchmark)
     found = windows.groupBy("length").agg(
         F.sum(F.octet_length(F.array_join("window_words", " ")) + 64).alias("bytes")).collect()
-    small = sum(r["bytes"] for r in found) <= BROADCAST_BYTES
-    near = (lambda df: F.broadcast(df)) if small else (lambda df: df)
     lengths = sorted({r["length"] for r in found} | {WINDOW})
 
     # One array of fingerprints for each window length that the benchmark has.
-    spread = with_row_key(documents.select("doc_id", words(F.col("text")).alias("ws")))
-    spread = spread.select("row", "doc_id", "ws", *(_window_prints(F.col("ws"), n).alias(f"p{n}") for n in lengths))
+    texts = with_row_key(documents.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("key"), words(F.col("text")).alias("ws")))
+    spread = texts.select("row", "doc_id", "key", "ws", *(_window_prints(F.col("ws"), n).alias(f"p{n}") for n in lengths))
     spread = spread.select("*", *(_changes(F.col(f"p{n}")).alias(f"c{n}") for n in lengths))
 
     def marks_of(n: int) -> Column:
@@ -100,16 +100,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.lit(n).alias("length"), start.alias("start"),
             F.coalesce(F.get(starts, i + 1), F.size(prints)).alias("stop"), F.get(prints, start).alias("mark")))
 
+    prints = windows.select(F.col("length").alias("print_length"), "window_print").distinct()
+    items = windows.groupBy("window_words").agg(F.collect_set("item_id").alias("ids"))
+    same = (F.col("mark") == F.col("window_print")) & (F.col("length") == F.col("print_length"))
+    if sum(r["bytes"] for r in found) > BROADCAST_BYTES:
+        marks = spread.select("key", F.explode(F.concat(*map(marks_of, lengths))).alias("m")).select("key", "m.*")
+        return _by_shuffle(texts, marks.join(prints, same), items)
+
     header = F.struct(F.lit(0).alias("length"), F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit(None).cast("bigint").alias("mark"))
     marks = F.concat(F.array(header), *map(marks_of, lengths))
     marked = spread.select("row", "doc_id", "ws", F.size("ws").cast("long").alias("n_words"), F.explode(marks).alias("m"))
     marked = marked.select("row", "doc_id", "ws", "n_words", "m.length", "m.start", "m.stop", "m.mark")
 
-    prints = windows.select(F.col("length").alias("print_length"), "window_print").distinct()
-    hits = marked.join(
-        near(prints.withColumn("shared", F.lit(True))),
-        (F.col("mark") == F.col("window_print")) & (F.col("length") == F.col("print_length")), "left",
-    ).where(F.col("shared") | (F.col("length") == 0))
+    hits = marked.join(F.broadcast(prints.withColumn("shared", F.lit(True))), same, "left").where(F.col("shared") | (F.col("length") == 0))
     # Row 0 of each document carries its word count; a hit carries the words of its windows only.
     hits = hits.select(
         "row", "doc_id", "n_words", "length", "start",
@@ -123,12 +126,32 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "row", "doc_id", "n_words", F.col("length").alias("at_length"), (F.col("start") + F.col("offset")).alias("at"),
         F.when(F.col("length") > 0, F.slice("context", F.col("offset") + 1, F.col("length"))).alias("at_words"),
     )
-    items = windows.groupBy("window_words").agg(F.collect_set("item_id").alias("ids"))
-    exact = candidates.join(near(items), F.col("at_words") == F.col("window_words"), "left").where(
+    exact = candidates.join(F.broadcast(items), F.col("at_words") == F.col("window_words"), "left").where(
         F.col("ids").isNotNull() | (F.col("at_length") == 0))
-    covered = F.array_distinct(F.flatten(F.transform(
-        F.col("spans"), lambda s: F.sequence(s["at"], s["at"] + s["at_length"] - 1))))
     return exact.groupBy("row", "doc_id", "n_words").agg(
         F.collect_list(F.when(F.col("at_length") > 0, F.struct("at", "at_length"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("item_ids"),
-    ).select("row", "doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), "item_ids")
+    ).select("row", "doc_id", "n_words", _hit_words(F.col("spans")).alias("n_hit"), "item_ids")
+
+
+def _hit_words(spans: Column) -> Column:
+    """How many words lie in any of the windows."""
+    covered = F.transform(spans, lambda s: F.sequence(s["at"], s["at"] + s["at_length"] - 1))
+    return F.size(F.array_distinct(F.flatten(covered))).cast("long")
+
+
+def _by_shuffle(texts: DataFrame, hits: DataFrame, items: DataFrame) -> DataFrame:
+    """The result where fingerprints, texts and item windows meet by shuffles; each text moves twice at most.
+
+    `hits` are places with a fingerprint of the benchmark.  Equal texts share a key and are compared once.
+    """
+    places = hits.groupBy("key").agg(F.collect_set(F.struct("length", "start", "stop")).alias("places"))
+    windows = F.flatten(F.transform("places", lambda p: F.transform(F.sequence(p["start"], p["stop"] - 1), lambda at: F.struct(
+        at.alias("at"), p["length"].alias("at_length"), F.slice("ws", at + 1, p["length"]).alias("window_words")))))
+    near = texts.groupBy("key").agg(F.any_value("ws").alias("ws")).join(places, "key").select("key", F.explode(windows).alias("w")).select("key", "w.*")
+    exact = near.join(items, "window_words").groupBy("key").agg(
+        F.collect_set(F.struct("at", "at_length")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("item_ids"))
+    none = F.array().cast("array<string>")
+    return texts.select("row", "doc_id", "key", F.size("ws").cast("long").alias("n_words")).join(exact, "key", "left").select(
+        "row", "doc_id", "n_words", F.coalesce(_hit_words(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("item_ids", none).alias("item_ids"))

@@ -129,7 +129,9 @@ def test_near_duplicates(documents, nothing, rows):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
-def test_contamination(spark, documents, nothing, rows):
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
+def test_contamination(spark, documents, nothing, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     passages = [(rows[0][1] or "").split()[50:70], "an item of five words".split(), ["x"], rows[3][1].split()[:10]]
     items = [(str(i), " ".join(p)) for i, p in enumerate(passages)] + [("9", None), ("8", "!!"), ("0", " ".join(passages[0]))]
     find = lambda text: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
