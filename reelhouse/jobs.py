@@ -9,13 +9,14 @@ span of export days start work at once.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import audience, billing, churn
+from reelhouse.plans import audience, billing, churn, complete_viewing, forecasts, pseudonyms, royalties
 from reelhouse.plans import catalogue as cat
 from reelhouse.plans import lifecycle
 from reelhouse.plans import dimensions, feed_health, refresh, subscriptions, viewing, viewing_analytics as va, warehouse
@@ -24,7 +25,7 @@ from reelhouse.settings import DEFAULT, Settings
 from reelhouse.schemas import schema_of
 from reelhouse.session import scratch_path
 from reelhouse.sources import csv, typed
-from reelhouse.sources.feeds import Feeds, for_tenant
+from reelhouse.sources.feeds import Feeds, feed_path, for_tenant, read_feed
 from reelhouse.sources.sinks import partition_manifest, replace_rows
 from reelhouse.streaming import jobs as streams
 from reelhouse.streaming.runner import feed_path_glob
@@ -362,6 +363,30 @@ def registration_cohorts(spark: SparkSession, folder: str, settings: Settings =
     return audience.registration_cohorts(_feeds(spark, folder, settings).households, every.playback_sessions, every.transactions)
 
 
+def complete_viewings(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Exported viewing, and what only the player logs show."""
+    f = _feeds(spark, folder, settings)
+    return complete_viewing.complete_viewings(va.valid_sessions(f.playback_sessions), f.playback_logs)
+
+
+def provider_revenue_share(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Subscription income per content provider, by the time that paying households watched."""
+    f = _feeds(spark, folder, settings)
+    return royalties.provider_revenue_share(f.transactions, va.valid_sessions(f.playback_sessions), _titles(spark, folder, settings))
+
+
+def viewing_load_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                          day: dt.date = dt.date(2022, 3, 1)) -> DataFrame:
+    """Session starts to expect in each hour of the week after `day`."""
+    return forecasts.viewing_load_forecast(_sessions(spark, folder, settings), day)
+
+
+def title_recommendations(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
+                          day: dt.date = dt.date(2022, 3, 1)) -> DataFrame:
+    """Ten titles for each household that it has not watched by `day`."""
+    return forecasts.title_recommendations(_sessions(spark, folder, settings), _titles(spark, folder, settings), day)
+
+
 # -- feed health ---------------------------------------------------------------------------
 
 RAW_FEEDS = ["playback_sessions", "playback_logs", "entitlements", "entitlement_cancellations", "households",
@@ -460,6 +485,24 @@ def feed_quarantine(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return stored.select("feed", "brandid", "daydate", "reasons", "record")
 
 
+def pseudonymised_feeds(spark: SparkSession, folder: str, settings: Settings = DEFAULT, target: str | None = None,
+                        secret: str | None = None) -> DataFrame:
+    """Store copies of the seven household feeds with pseudonyms for all personal ids.
+
+    `target` must not exist yet; it becomes an export folder that every job can read, once the
+    catalogues are put beside the copies.  Runs with the same secret give the same pseudonyms.
+    Without one a random secret is used and forgotten, so no other copy can be linked to this one.
+    """
+    target, secret = target or scratch_path(spark, "pseudonymised"), secret or secrets.token_hex(32)
+    feeds, found = _feeds(spark, folder, settings), []
+    for name in RAW_FEEDS:
+        pseudonyms.pseudonymised(getattr(feeds, name), secret).write.parquet(feed_path(target, name))
+        copy = read_feed(spark, target, name)
+        ids = [F.col(c) if c in copy.columns else F.lit(None).cast("string").alias(c) for c in ("household_id", "user_id", "device_id", "device_udid")]
+        found.append(copy.select(F.lit(name).alias("feed"), "brandid", "daydate", *ids))
+    return reduce(DataFrame.unionByName, found)
+
+
 def csv_feed_roundtrip(spark: SparkSession, folder: str, settings: Settings = DEFAULT,
                        path: str | None = None) -> DataFrame:
     """Session exports written as comma-separated text and read back under the declared schema."""

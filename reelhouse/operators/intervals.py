@@ -1,4 +1,4 @@
-"""Interval operators: merging into islands and peak overlap, written with windows."""
+"""Interval operators: merging into islands, peak overlap and overlap with others, written with windows."""
 
 from __future__ import annotations
 
@@ -76,6 +76,31 @@ def island_starts(df: DataFrame, keys: Sequence[str], start: str, end: str, slic
     )
 
 
+def mark_overlapped(df: DataFrame, others: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Add `overlapped`: whether an interval of `others` with equal keys shares an instant with the row's.
+
+    Both inputs have the keys and the time columns `start` and `end`; touching is enough, and
+    NULL keys equal nothing.  An interval is overlapped if, among those begun by its end, the
+    latest end is not before its start.  That is a running maximum, so intervals never meet in
+    pairs.  It runs within (key, day) slices, with the maximum of earlier days carried in.
+    """
+    keys = list(keys)
+    asked = df.withColumns({"__at": F.col(end), "__reach": F.lit(None).cast(df.schema[end].dataType), "__asked": F.lit(True)})
+    given = others.select(*keys, F.col(start).alias("__at"), F.col(end).alias("__reach"))
+    ev = asked.unionByName(given, allowMissingColumns=True).withColumn("__slice", F.to_date("__at"))
+    days = ev.groupBy(*keys, "__slice").agg(F.max("__reach").alias("__reach"))
+    earlier = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*keys, "__slice", F.max("__reach").over(earlier).alias("__carried"))
+    so_far = Window.partitionBy(*keys, "__slice").orderBy("__at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = ev.withColumn("__latest", F.max("__reach").over(so_far)).where("__asked")
+    reach = F.greatest("__latest", "__carried")
+    named = F.lit(True)
+    for k in keys:
+        named &= F.col(k).isNotNull()
+    return _join_slice(ev, days, keys, ["__carried"]).select(
+        *df.columns, (named & F.coalesce(reach >= F.col(start), F.lit(False))).alias("overlapped"))
+
+
 def _join_slice(rows: DataFrame, summary: DataFrame, keys: Sequence[str], take: Sequence[str]) -> DataFrame:
     renamed = summary.select(*[F.col(k).alias(f"__j{i}") for i, k in enumerate(keys)],
                              F.col("__slice").alias("__jslice"), *take)
