@@ -4,9 +4,11 @@ Exchange clustering assigns words to classes: each in turn moves to the class th
 likelihood of the class sequence most.  A word's probability is that of its class after the
 class before, times that of the word within its class.
 
-Words that make up a fixed share of the corpus are moved one by one; all others move in groups
-that share their last letters, so the number of movable items is bounded while every word, met
-in training or not, has a class.  Counts cover every training document and every word.
+Frequent words are moved one by one on the driver, the others along in groups that share their
+last letters.  Then Spark counts the neighbours of each less frequent word, and each of these
+moves alone to the class that suits it best.  Only the rarest words, and those never met in
+training, keep the class of their group.  So what the driver holds is bounded while every word
+has a class.  Counts cover every training document and every word.
 """
 
 from __future__ import annotations
@@ -81,17 +83,22 @@ class Vocabulary:
     def size(self) -> int:
         return self.own + ENDINGS
 
+    @property
+    def item_of(self) -> np.ndarray:
+        """The item of each word number; those after the listed words stand for groups by ending."""
+        return np.concatenate([self.items, np.arange(self.own, self.size)])
+
 
 def ending(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % ENDINGS
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Texts as item numbers, with what the listed words add to the scores and the other words in full."""
+    """Texts as word numbers, with what the listed words add to the scores and the other words in full."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     schema = pa.schema([
         ("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("listed", pa.int64()), ("base", pa.float64()), ("emitted", pa.float64()),
-        ("items", pa.binary()), ("others", pa.list_(pa.binary())), ("times", pa.list_(pa.int32()))])
+        ("words", pa.binary()), ("others", pa.list_(pa.binary())), ("times", pa.list_(pa.int32()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = shared.value
@@ -105,31 +112,36 @@ def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 words.append(END)
                 at = np.array([find(word, -1) for word in words], np.int64)
                 rest = np.flatnonzero(at < 0)
-                items = v.items[at]
                 others = [words[i] for i in rest.tolist()]
-                items[rest] = [v.own + ending(word) for word in others]
+                line = at.copy()
+                line[rest] = [len(v.items) + ending(word) for word in others]
                 others = Counter(others)
                 at = at[at >= 0]
                 rows.append((
                     len(words), int((v.counts[at] > 0).sum()), plus_one[at].sum(), within[at].sum(),
-                    items.astype(np.uint16).tobytes(), list(others), list(others.values())))
+                    line.astype(np.int32).tobytes(), list(others), list(others.values())))
             yield pa.record_batch([
                 batch.column("row"), batch.column("doc_id"), batch.column("held_out"),
                 *(pa.array(column, kind.type) for column, kind in zip(zip(*rows), list(schema)[3:]))], schema=schema)
 
     return documents.select("row", "doc_id", "held_out", "text").mapInArrow(
-        encode, "row long, doc_id long, held_out boolean, n_tokens long, listed long, base double, emitted double, items binary, others array<binary>, times array<int>")
+        encode, "row long, doc_id long, held_out boolean, n_tokens long, listed long, base double, emitted double, words binary, others array<binary>, times array<int>")
+
 
+def _line(batch: pa.RecordBatch) -> np.ndarray:
+    """The words of all texts one after the other, after an end."""
+    return np.concatenate([[0], np.frombuffer(b"".join(batch.column("words").to_pylist()), np.int32)])
 
-def _neighbours(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
+
+def _neighbours(encoded: DataFrame, item_of: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """counts[item, 0 or 1, class]: how often a word of the class stands before or after the item."""
     size = len(classes)
-    shared = encoded.sparkSession.sparkContext.broadcast(classes)
+    shared = encoded.sparkSession.sparkContext.broadcast((item_of, classes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, totals = shared.value, np.zeros((2, size * CLASSES), np.int64)
+        (item_of, of), totals = shared.value, np.zeros((2, size * CLASSES), np.int64)
         for batch in batches:
-            line = np.concatenate([[0], np.frombuffer(b"".join(batch.column("items").to_pylist()), np.uint16)]).astype(np.int64)
+            line = item_of[_line(batch)]
             before, after = line[:-1], line[1:]
             totals[0] += np.bincount(after * CLASSES + of[before], minlength=size * CLASSES)
             totals[1] += np.bincount(before * CLASSES + of[after], minlength=size * CLASSES)
@@ -144,7 +156,7 @@ def _neighbours(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
 
     schema = "first long, counts binary"
     out = np.zeros((size, 2, CLASSES), np.int64)
-    for part in encoded.select("items").mapInArrow(count, schema).groupBy("first").applyInArrow(add, schema).collect():
+    for part in encoded.select("words").mapInArrow(count, schema).groupBy("first").applyInArrow(add, schema).collect():
         block = np.frombuffer(part["counts"], np.int64).reshape(-1, 2, CLASSES)
         out[part["first"] : part["first"] + len(block)] = block
     return out
@@ -155,6 +167,14 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _gains(pairs: np.ndarray, size: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """By how much the likelihood rises if an item with these neighbours joins each class."""
+    left, right, weight = np.flatnonzero(before), np.flatnonzero(after), after.sum()
+    gain = (_xlogx(pairs[:, right] + after[right]) - _xlogx(pairs[:, right])).sum(axis=1)
+    gain += (_xlogx(pairs[left] + before[left, None]) - _xlogx(pairs[left])).sum(axis=0)
+    return gain - 2 * (_xlogx(size + weight) - _xlogx(size))
+
+
 def exchange(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Move each item, frequent ones first, to the class that raises the likelihood most."""
     classes = classes.copy()
@@ -169,10 +189,7 @@ def exchange(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         pairs[own] -= after
         pairs[:, own] -= before
         size[own] -= weight[item]
-        left, right = np.flatnonzero(before), np.flatnonzero(after)
-        gain = (_xlogx(pairs[:, right] + after[right]) - _xlogx(pairs[:, right])).sum(axis=1)
-        gain += (_xlogx(pairs[left] + before[left, None]) - _xlogx(pairs[left])).sum(axis=0)
-        gain -= 2 * (_xlogx(size + weight[item]) - _xlogx(size))
+        gain = _gains(pairs, size, before, after)
         best = int(gain.argmax())
         classes[item] = best = best if gain[best] > gain[own] + 1e-9 else own
         pairs[best] += after
@@ -181,6 +198,65 @@ def exchange(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return classes
 
 
+def class_pairs(encoded: DataFrame, class_of: np.ndarray) -> np.ndarray:
+    """How often a word of one class (row) stands before one of another (column)."""
+    shared = encoded.sparkSession.sparkContext.broadcast(class_of)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            line = shared.value[_line(batch)]
+            total += np.bincount(line[:-1] * CLASSES + line[1:], minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(found), pa.array(total[found])], ["pair", "n"])
+
+    pairs = np.zeros(CLASSES * CLASSES)
+    for r in encoded.select("words").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[r["pair"]] = r["n"]
+    return pairs.reshape(CLASSES, CLASSES)
+
+
+def move_listed(encoded: DataFrame, class_of: np.ndarray, first: int, last: int) -> np.ndarray:
+    """Move each word numbered from `first` to before `last` to the class that suits its neighbours best.
+
+    All are judged by the same classes of their neighbours.  Each word's counts are summed by
+    Spark, at most two for each class; only the class chosen comes back.
+    """
+    pairs = class_pairs(encoded, class_of)
+    shared = encoded.sparkSession.sparkContext.broadcast((class_of, pairs, pairs.sum(axis=0)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = shared.value[0]
+        for batch in batches:
+            line = _line(batch).astype(np.int64)
+            here = np.flatnonzero((line[1:] >= first) & (line[1:] < last)) + 1
+            slots = np.concatenate([line[here] * 2 * CLASSES + of[line[here - 1]], (line[here] * 2 + 1) * CLASSES + of[line[here + 1]]])
+            slots, n = np.unique(slots, return_counts=True)
+            yield pa.record_batch([pa.array(slots // (2 * CLASSES)), pa.array(slots % (2 * CLASSES)), pa.array(n)], ["word", "slot", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, pairs, size = shared.value
+        for batch in batches:
+            chosen = []
+            for word, found in zip(batch.column("word").to_pylist(), batch.column("found")):
+                counts = np.zeros(2 * CLASSES)
+                counts[found.values.field("slot").to_numpy()] = found.values.field("n").to_numpy()
+                before, after, own = counts[:CLASSES], counts[CLASSES:], of[word]
+                rest, left = pairs.copy(), size.copy()
+                rest[own] -= after
+                rest[:, own] -= before
+                left[own] -= after.sum()
+                chosen.append(int(_gains(rest, left, before, after).argmax()))
+            yield pa.record_batch([batch.column("word"), pa.array(chosen, pa.int64())], ["word", "class"])
+
+    counts = encoded.select("words").mapInArrow(count, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    words = counts.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("found"))
+    moved = words.mapInArrow(choose, "word long, class long").toArrow()
+    class_of = class_of.copy()
+    class_of[moved["word"].to_numpy()] = moved["class"].to_numpy()
+    return class_of
+
+
 def perplexity(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     """Score every text by a model of the documents whose boolean column `held_out` is false.
 
@@ -196,12 +272,11 @@ def perplexity(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     vocabulary = Vocabulary.of(counts, totals["n"])
     encoded = stored(_encode(documents, vocabulary), "class-texts")
 
+    learned, item_of = encoded.where("not held_out"), vocabulary.item_of
     classes = np.arange(vocabulary.size) % CLASSES
-    neighbours = None
     for _ in range(ROUNDS):
-        neighbours = _neighbours(encoded.where("not held_out"), classes)
-        classes = exchange(neighbours, classes)
-    neighbours = _neighbours(encoded.where("not held_out"), classes)
+        classes = exchange(_neighbours(learned, item_of, classes), classes)
+    class_of = move_listed(learned, classes[item_of], vocabulary.own, len(vocabulary.items))
 
     # Words that were not listed meet their counts in a join.
     others = encoded.select("row", F.explode(F.arrays_zip("others", "times")).alias("o")).select("row", "o.others", "o.times")
@@ -211,7 +286,7 @@ def perplexity(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("other_base"),
         F.sum(F.col("times") * F.log10(F.coalesce(F.col("n") - discount, discount))).alias("other_emitted"),
     )
-    scored = _follow(encoded, neighbours, classes).join(others, "row", "left")
+    scored = _follow(encoded, class_pairs(learned, class_of), class_of).join(others, "row", "left")
     score = F.col("followed") + F.col("emitted") + F.coalesce("other_emitted", F.lit(0.0))
     return scored.select(
         "doc_id", "held_out", "n_tokens",
@@ -224,25 +299,23 @@ def perplexity(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     )
 
 
-def _follow(encoded: DataFrame, neighbours: np.ndarray, classes: np.ndarray) -> DataFrame:
+def _follow(encoded: DataFrame, pairs: np.ndarray, class_of: np.ndarray) -> DataFrame:
     """Add `followed`: what the classes of a text add to its score, transitions and class sizes."""
-    pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs, classes, neighbours[:, 1])
-    size = np.bincount(classes, neighbours[:, 0].sum(axis=1), CLASSES)
+    size = pairs.sum(axis=0)
     alone = (size + 0.5) / (size.sum() + 0.5 * CLASSES)
     moves = (pairs + _PRIOR * alone) / (pairs.sum(axis=1, keepdims=True) + _PRIOR)
     table = np.log10(moves) - np.log10(np.maximum(size, 1))
-    shared = encoded.sparkSession.sparkContext.broadcast((table, classes))
+    shared = encoded.sparkSession.sparkContext.broadcast((table, class_of))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moves, of = shared.value
         for batch in batches:
             found = []
-            for items in batch.column("items"):
-                line = of[np.concatenate([[0], np.frombuffer(items.as_py(), np.uint16)])]
+            for words in batch.column("words"):
+                line = of[np.concatenate([[0], np.frombuffer(words.as_py(), np.int32)])]
                 found.append(float(moves[line[:-1], line[1:]].sum()))
-            yield batch.drop_columns(["items"]).append_column("followed", pa.array(found, pa.float64()))
+            yield batch.drop_columns(["words"]).append_column("followed", pa.array(found, pa.float64()))
 
     columns = "row long, doc_id long, held_out boolean, n_tokens long, listed long, base double, emitted double"
-    return encoded.select("row", "doc_id", "held_out", "n_tokens", "listed", "base", "emitted", "items").mapInArrow(
+    return encoded.select("row", "doc_id", "held_out", "n_tokens", "listed", "base", "emitted", "words").mapInArrow(
         follow, f"{columns}, followed double")
