@@ -216,13 +216,16 @@ def class_pairs(encoded: DataFrame, class_of: np.ndarray) -> np.ndarray:
     return pairs.reshape(CLASSES, CLASSES)
 
 
-def move_listed(encoded: DataFrame, class_of: np.ndarray, first: int, last: int) -> np.ndarray:
+def _likelihood(pairs: np.ndarray) -> float:
+    return _xlogx(pairs).sum() - 2 * _xlogx(pairs.sum(axis=0)).sum()
+
+
+def move_listed(encoded: DataFrame, class_of: np.ndarray, pairs: np.ndarray, first: int, last: int) -> np.ndarray:
     """Move each word numbered from `first` to before `last` to the class that suits its neighbours best.
 
     All are judged by the same classes of their neighbours.  Each word's counts are summed by
     Spark, at most two for each class; only the class chosen comes back.
     """
-    pairs = class_pairs(encoded, class_of)
     shared = encoded.sparkSession.sparkContext.broadcast((class_of, pairs, pairs.sum(axis=0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,7 +279,12 @@ def perplexity(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     classes = np.arange(vocabulary.size) % CLASSES
     for _ in range(ROUNDS):
         classes = exchange(_neighbours(learned, item_of, classes), classes)
-    class_of = move_listed(learned, classes[item_of], vocabulary.own, len(vocabulary.items))
+    class_of = classes[item_of]
+    pairs = class_pairs(learned, class_of)
+    moved = move_listed(learned, class_of, pairs, vocabulary.own, len(vocabulary.items))
+    moved_pairs = class_pairs(learned, moved)
+    if _likelihood(moved_pairs) > _likelihood(pairs):  # words that move at once can get in each other's way
+        class_of, pairs = moved, moved_pairs
 
     # Words that were not listed meet their counts in a join.
     others = encoded.select("row", F.explode(F.arrays_zip("others", "times")).alias("o")).select("row", "o.others", "o.times")
@@ -286,7 +294,7 @@ def perplexity(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("other_base"),
         F.sum(F.col("times") * F.log10(F.coalesce(F.col("n") - discount, discount))).alias("other_emitted"),
     )
-    scored = _follow(encoded, class_pairs(learned, class_of), class_of).join(others, "row", "left")
+    scored = _follow(encoded, pairs, class_of).join(others, "row", "left")
     score = F.col("followed") + F.col("emitted") + F.coalesce("other_emitted", F.lit(0.0))
     return scored.select(
         "doc_id", "held_out", "n_tokens",
