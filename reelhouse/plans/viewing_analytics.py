@@ -13,35 +13,38 @@ from pyspark.sql import functions as F
 from reelhouse.functions.codes import code_from_labels, device_of
 from reelhouse.functions.timestamps import month_key, parse_timestamp, to_day, whole_seconds_between
 from reelhouse.operators.intervals import peak_overlap
-from reelhouse.operators.relational import first_per_key
+from reelhouse.operators.relational import distinct_rows, first_per_key
 from reelhouse.operators.sampling import bernoulli_sample
 from reelhouse.settings import DEFAULT, Settings
 
 
-def valid_sessions(sessions: DataFrame) -> DataFrame:
+def valid_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
     """Distinct sessions with parsed `st`/`et`, end not before start, and a household.
 
+    They keep only `columns` of the feed, or `device`; by default all of these.  The fewer
+    columns, the less each task holds to find repeated rows.
+
     The parsed times are grouping keys of the de-duplicating aggregate, so each time text
     is parsed once, on the map side.  The time comparison is guarded by the aggregate's
     copy count, which keeps Catalyst from pushing it below the aggregate and inlining the
     parse into the filter again.
     """
     known = sessions.where(F.col("household_id").isNotNull() & (F.col("household_id") != F.lit("NA")))
-    distinct = known.groupBy(
-        *sessions.columns,
-        parse_timestamp("start_timestamp").alias("st"),
-        parse_timestamp("end_timestamp").alias("et"),
-    ).agg(F.count(F.lit(1)).alias("__copies"))
-    return distinct.where(F.when(F.col("__copies") > 0, F.col("et") >= F.col("st"))).drop("__copies").withColumns({
+    times = parse_timestamp("start_timestamp").alias("st"), parse_timestamp("end_timestamp").alias("et")
+    device = device_of("device_id", "device_udid").alias("device")
+    if columns:
+        distinct = distinct_rows(known, *(device if c == "device" else c for c in columns), *times)
+    else:
+        distinct = known.groupBy(*sessions.columns, *times).agg(F.count(F.lit(1)).alias("copies")).select("*", device)
+    return distinct.where(F.when(F.col("copies") > 0, F.col("et") >= F.col("st"))).drop("copies").withColumns({
         "day": to_day("st"),
         "watch_seconds": whole_seconds_between("st", "et"),
-        "device": device_of("device_id", "device_udid"),
     })
 
 
 def daily_active_households(sessions: DataFrame) -> DataFrame:
     """Distinct households and devices that watched on each event day, per tenant."""
-    return valid_sessions(sessions).groupBy("brandid", "day").agg(
+    return valid_sessions(sessions, "brandid", "household_id", "device").groupBy("brandid", "day").agg(
         F.count_distinct("household_id").alias("households"),
         F.count_distinct("device").alias("devices"),
         F.count(F.lit(1)).alias("sessions"),
@@ -51,7 +54,7 @@ def daily_active_households(sessions: DataFrame) -> DataFrame:
 
 def top_titles_daily(sessions: DataFrame, latest_catalogue: DataFrame, k: int = 10) -> DataFrame:
     """The k most watched titles per tenant and event day by total watch time."""
-    per_title = valid_sessions(sessions).groupBy("brandid", "day", "media_id").agg(
+    per_title = valid_sessions(sessions, "brandid", "media_id").groupBy("brandid", "day", "media_id").agg(
         F.sum("watch_seconds").alias("watch_seconds"), F.count(F.lit(1)).alias("sessions")
     )
     w = Window.partitionBy("brandid", "day").orderBy(F.col("watch_seconds").desc(), F.col("media_id").asc_nulls_first())
@@ -64,7 +67,7 @@ def top_titles_daily(sessions: DataFrame, latest_catalogue: DataFrame, k: int =
 
 def hourly_viewing_by_device_type(sessions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Watch time per start hour of day and device type code, per tenant and month."""
-    return valid_sessions(sessions).groupBy(
+    return valid_sessions(sessions, "brandid", "device_family_name").groupBy(
         "brandid", month_key("st").alias("monthdate"), F.hour("st").cast("int").alias("hour"),
         code_from_labels("device_family_name", settings.device_type_codes).alias("devicetype"),
     ).agg(F.count(F.lit(1)).alias("sessions"), F.sum("watch_seconds").alias("watch_seconds"))
@@ -75,7 +78,7 @@ def completion_rate_by_content(sessions: DataFrame, latest_catalogue: DataFrame)
     durations = latest_catalogue.where(F.col("contentduration") > 0).select(
         F.col("contentid").alias("__cid"), (F.col("contentduration") / F.lit(1000.0)).alias("__dur")
     )
-    joined = valid_sessions(sessions).join(durations, F.col("media_id") == F.col("__cid"))
+    joined = valid_sessions(sessions, "brandid", "media_id", "session_end_reason").join(durations, F.col("media_id") == F.col("__cid"))
     finished = F.col("session_end_reason") == F.lit("MEDIA_FINISHED")
     return (
         joined.groupBy("brandid", "media_id")
@@ -91,7 +94,7 @@ def completion_rate_by_content(sessions: DataFrame, latest_catalogue: DataFrame)
 
 def household_viewing_profile(sessions: DataFrame, latest_catalogue: DataFrame) -> DataFrame:
     """Per household: watch time, distinct titles and devices, first and last viewing, favourite genre."""
-    valid = valid_sessions(sessions)
+    valid = valid_sessions(sessions, "brandid", "household_id", "media_id", "device")
     profile = valid.groupBy("brandid", "household_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("watch_seconds").alias("watch_seconds"),
@@ -116,7 +119,7 @@ def genre_share_monthly(sessions: DataFrame, latest_catalogue: DataFrame) -> Dat
     """Each genre's share of watch time per tenant and month ("unknown" when not catalogued)."""
     genres = latest_catalogue.select(F.col("contentid").alias("__cid"), F.col("genres").alias("__g"))
     per = (
-        valid_sessions(sessions)
+        valid_sessions(sessions, "brandid", "media_id")
         .join(genres, F.col("media_id") == F.col("__cid"), "left")
         .groupBy("brandid", month_key("st").alias("monthdate"), F.coalesce("__g", F.lit("unknown")).alias("genre"))
         .agg(F.sum("watch_seconds").alias("watch_seconds"))
@@ -152,7 +155,7 @@ def approx_distinct_viewers(sessions: DataFrame, precision: int = 14) -> DataFra
     def estimate(column: str) -> Column:
         return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)), F.lit(0)).cast("double")
 
-    return valid_sessions(sessions).groupBy("brandid", "media_id", "day").agg(
+    return valid_sessions(sessions, "brandid", "media_id", "household_id", "device").groupBy("brandid", "media_id", "day").agg(
         estimate("household_id").alias("households_est"),
         estimate("device").alias("devices_est"),
         F.count(F.lit(1)).alias("sessions"),
@@ -181,7 +184,7 @@ def approx_heavy_titles(sessions: DataFrame, min_share: float = 0.01) -> DataFra
     Counts per title are exact here: the per-title aggregation is pre-combined on every
     map task, so its cost grows with distinct titles, not with sessions.
     """
-    per = valid_sessions(sessions).groupBy("brandid", month_key("st").alias("monthdate"), "media_id").agg(
+    per = valid_sessions(sessions, "brandid", "media_id").groupBy("brandid", month_key("st").alias("monthdate"), "media_id").agg(
         F.count(F.lit(1)).alias("__n")
     )
     totals = per.groupBy("brandid", "monthdate").agg(F.sum("__n").alias("month_sessions"))
@@ -198,9 +201,9 @@ def title_retention(sessions: DataFrame) -> DataFrame:
     Titles whose following month lies after the latest session have no share yet.
     """
     month = (F.year("st") * 12 + F.month("st") - 1).alias("month")
-    viewed = valid_sessions(sessions).where(F.col("media_id").isNotNull() & (F.col("media_id") != F.lit("NA"))).select(
+    viewed = valid_sessions(sessions, "brandid", "media_id", "household_id").where(F.col("media_id").isNotNull() & (F.col("media_id") != F.lit("NA"))).select(
         "brandid", "media_id", "household_id", month).distinct()
-    last = valid_sessions(sessions).agg(F.max(month).alias("month")).first()["month"]
+    last = valid_sessions(sessions, "brandid").agg(F.max(month).alias("month")).first()["month"]
     debut = viewed.groupBy("brandid", "media_id").agg(F.min("month").alias("debut"))
     per_viewer = viewed.join(debut, ["brandid", "media_id"]).where(F.col("month") <= F.col("debut") + 1).groupBy(
         "brandid", "media_id", "debut", "household_id"

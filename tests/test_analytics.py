@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelhouse import jobs
+from reelhouse.operators.relational import distinct_rows
 from reelhouse.plans import analytics_sql, audience_sql
 from reelhouse.plans import viewing_analytics as va
 from reelhouse.sources.feeds import Feeds
@@ -139,3 +140,16 @@ def test_components_join_a_chain(spark):
     comp = {r.node: r.component for r in connected_components(edges).collect()}
     assert {comp[f"n{i:03d}"] for i in range(41)} == {"n000"}
     assert comp["x2"] == "x1"
+
+
+@pytest.mark.parametrize("name", ["approx_distinct_viewers"])
+def test_repeated_sessions_are_found_without_holding_whole_rows(spark, small_folder, name):
+    plan = getattr(jobs, name)(spark, small_folder)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("session_start_reason" in line for line in grouped)
+
+
+def test_row_digests_tell_rows_apart(spark):
+    rows = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("", "ab"), ("a:1", "b"), ("a", "1:b"), ("a", "b")]
+    found = distinct_rows(spark.createDataFrame(rows, "x string, y string"), "x").collect()
+    assert sorted((r.x or "", r.copies) for r in found) == [("", 1), ("", 1), ("a", 1), ("a", 2), ("a:1", 1), ("ab", 1), ("ab", 1)]
