@@ -166,7 +166,7 @@ def approx_watch_time_quantiles(sessions: DataFrame, settings: Settings = DEFAUL
     """Approximate median, 90th and 99th percentile of watch time per tenant and device type."""
     q = F.percentile_approx("watch_seconds", [0.5, 0.9, 0.99], accuracy)
     return (
-        valid_sessions(sessions)
+        valid_sessions(sessions, "brandid", "device_family_name")
         .groupBy("brandid", code_from_labels("device_family_name", settings.device_type_codes).alias("devicetype"))
         .agg(F.count(F.lit(1)).alias("sessions"), q.alias("__q"))
         .select(
