@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import parse_timestamp, to_day
-from reelhouse.operators.relational import first_per_key
+from reelhouse.operators.relational import distinct_rows, first_per_key
 from reelhouse.plans.refresh import day_key
 
 #: Days to learn hourly load from, and after how many of them a day counts half.
@@ -32,7 +32,8 @@ def viewing_load_forecast(sessions: DataFrame, day: dt.date) -> DataFrame:
     of it, as most of its sessions are exported on the day after.
     """
     at = parse_timestamp("start_timestamp")
-    started = sessions.distinct().select("brandid", "daydate", at.alias("at")).where("at is not null")
+    # The test on copies keeps the filter above the aggregate, so that times are parsed once.
+    started = distinct_rows(sessions, "brandid", "daydate", at.alias("at")).where("if(copies > 0, at is not null, false)")
     hourly = started.groupBy("brandid", to_day("at").alias("day"), F.hour("at").alias("hour")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("daydate") <= day_key(day)).alias("known"))
 
