@@ -135,7 +135,7 @@ def concurrent_streams_peak(sessions: DataFrame) -> DataFrame:
     day is spread over tasks, and the day takes its greatest hour.  Hours after the start day
     are left out: a peak is always reached as some session starts.
     """
-    valid = valid_sessions(sessions).where(F.col("et") > F.col("st"))
+    valid = valid_sessions(sessions, "brandid", "household_id", "device").where(F.col("et") > F.col("st"))
     last_hour = F.when(to_day("et") > F.col("day"), 23).otherwise(F.hour("et"))
     keys = ["brandid", "household_id", "day"]
     by_hour = valid.select(*keys, "st", "et", "device", F.explode(F.sequence(F.hour("st"), last_hour)).alias("hour"))

@@ -142,7 +142,7 @@ def test_components_join_a_chain(spark):
     assert comp["x2"] == "x1"
 
 
-@pytest.mark.parametrize("name", ["approx_distinct_viewers", "approx_watch_time_quantiles", "viewing_load_forecast"])
+@pytest.mark.parametrize("name", ["approx_distinct_viewers", "approx_watch_time_quantiles", "viewing_load_forecast", "concurrent_streams_peak"])
 def test_repeated_sessions_are_found_without_holding_whole_rows(spark, small_folder, name):
     plan = getattr(jobs, name)(spark, small_folder)._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
