@@ -1,9 +1,11 @@
 """Copies of the feeds under pseudonyms: nobody recognisable, every figure the same."""
 
+import glob
 import hashlib
 import hmac
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,9 @@ def test_copies_give_the_same_figures_and_hold_no_original_id(spark, odd_folder,
     assert Counter(map(tuple, rows.collect())) == want
     for job in (jobs.daily_active_households, jobs.monthly_churn):
         assert Counter(map(tuple, job(spark, target).collect())) == Counter(map(tuple, job(spark, odd_folder).collect()))
+
+
+def test_copies_are_packed_tightly(spark, small_folder, scratch_dir):
+    jobs.pseudonymised_feeds(spark, small_folder, target=f"{scratch_dir}/copy", secret=SECRET)
+    files = glob.glob(f"{scratch_dir}/copy/*/*.parquet")
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
