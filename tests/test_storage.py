@@ -1,6 +1,7 @@
 """Typed feeds, comma-separated round trips, partitioned writes and merges."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -203,3 +204,10 @@ def test_activity_from_text_exports_equals_parquet(spark, odd_folder, scratch_di
     got = jobs.playback_activity(spark, scratch_dir, Settings(export_format=export_format, multi_line=export_format == "csv"))
     want = jobs.playback_activity(spark, odd_folder)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_text_exports_are_cut_into_files_that_tasks_can_share(spark, scratch_dir):
+    path, rows = f"{scratch_dir}/text", spark.range(10).selectExpr("cast(id as string) as id", "'two\\nlines' as text").coalesce(1)
+    csv.write_csv(rows, path, file_rows=4)
+    assert len(glob.glob(f"{path}/*.csv")) == 3
+    assert sorted(map(tuple, csv.read_csv(spark, path, "id string, text string").collect())) == [(str(i), "two\nlines") for i in range(10)]
