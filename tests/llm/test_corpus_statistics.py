@@ -63,6 +63,18 @@ def test_collocations(spark, rows, monkeypatch, sample, starts):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_counting_and_hashing_hold_no_workers_at_once(spark, rows, monkeypatch):
+    plans, hashes = [], collocations._phrase_hashes
+
+    def watched(phrases, *without):
+        plans.append(phrases._jdf.queryExecution().executedPlan().toString())
+        return hashes(phrases, *without)
+
+    monkeypatch.setattr(collocations, "_phrase_hashes", watched)
+    assert collocations.frequent_phrases(_table(spark, rows), 12).count() > 0
+    assert plans and not any("InArrow" in plan for plan in plans)
+
+
 def test_no_texts(spark, rows, scratch_dir):
     nothing, some = _table(spark, []), _table(spark, rows[:3])
     items = some.selectExpr("doc_id as item_id", "text")
