@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import parse_timestamp
 from reelhouse.schemas import schema_of
-from reelhouse.session import scratch_path
+from reelhouse.session import scratch_path, side_by_side
 from reelhouse.sources.sinks import PARTITION_COLUMNS, empty_partitions, overwrite_partitions
 
 HOUSEHOLD_FEEDS = ("households", "playback_sessions", "playback_logs", "entitlements", "entitlement_cancellations",
                    "transactions", "device_inventory")
+#: Up to so many deleted households are sent to every task; more are joined by a shuffle.
+SENT_HOUSEHOLDS = 500_000
 REPORT = "feed string, brandid string, rows_before long, rows_erased long, rows_after long"
 
 
@@ -39,18 +41,23 @@ def _any_of(partitions: list[tuple[str, int]]) -> Column:
     return reduce(Column.__or__, ((F.col("brandid") == tenant) & F.col("daydate").isin(found) for tenant, found in days.items()))
 
 
-def _erase(spark: SparkSession, table: str, feed: str, erased: DataFrame) -> list[tuple]:
-    """Erase from one feed and report rows before, erased and after for each tenant."""
+def _erase(spark: SparkSession, table: str, feed: str, erased: DataFrame, sent: bool) -> list[tuple]:
+    """Erase from one feed and report rows before, erased and after for each tenant.
+
+    Where the households are `sent` to the tasks, each task writes the files that it reads
+    again, and no row is shuffled.
+    """
     rows = spark.read.schema(schema_of(feed)).parquet(table)
     columns = rows.columns
-    marked = rows.join(erased.withColumn("erased", F.lit(True)), ["brandid", "household_id"], "left")
+    erased = erased.withColumn("erased", F.lit(True))
+    marked = rows.join(F.broadcast(erased) if sent else erased, ["brandid", "household_id"], "left")
     # The deletions themselves stay, so that rows exported later are caught too.
     gone = F.coalesce(F.col("erased"), F.lit(False))
     gone = gone & ~F.coalesce(F.col("action") == "DELETED", F.lit(False)) if feed == "households" else gone
     counts = marked.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"), F.count_if(gone).alias("erased")).collect()
     touched = [(r["brandid"], r["daydate"]) for r in counts if r["erased"]]
     if touched:
-        overwrite_partitions(marked.where(_any_of(touched)).where(~gone).select(*columns), table, *PARTITION_COLUMNS)
+        overwrite_partitions(marked.where(_any_of(touched)).where(~gone).select(*columns), table, *PARTITION_COLUMNS, grouped=sent)
         empty_partitions(spark, table, [(r["brandid"], r["daydate"]) for r in counts if r["erased"] == r["rows"]])
     after = {r["brandid"]: r["count"] for r in spark.read.schema(schema_of(feed)).parquet(table).groupBy("brandid").count().collect()}
     report = []
@@ -67,10 +74,12 @@ def erase_deleted_households(spark: SparkSession, store: str) -> DataFrame:
     other rows stay as they are.  Partition columns must not be NULL.  Returns how many rows
     each feed held before, lost and holds now, for each tenant; these counts are read back.
     """
-    # Households come last: until then their rows tell a run that starts again what to erase.
     path = scratch_path(spark, "deleted-households")
     deleted_households(spark.read.schema(schema_of("households")).parquet(f"{store}/households")).write.parquet(path)
     erased = spark.read.schema("brandid string, household_id string").parquet(path)
-    feeds = sorted(HOUSEHOLD_FEEDS, key=lambda feed: feed == "households")
-    report = [row for feed in feeds for row in _erase(spark, f"{store}/{feed}", feed, erased)]
-    return spark.createDataFrame(report, REPORT)
+    sent = erased.count() <= SENT_HOUSEHOLDS
+    erase = lambda feed: _erase(spark, f"{store}/{feed}", feed, erased, sent)
+    report = side_by_side(spark, erase, [feed for feed in HOUSEHOLD_FEEDS if feed != "households"])
+    # Households come last: until then their rows tell a run that starts again what to erase.
+    report.append(erase("households"))
+    return spark.createDataFrame([row for rows in report for row in rows], REPORT)

@@ -29,12 +29,14 @@ def read_table(spark: SparkSession, table: str, schema: StructType | str) -> Dat
         return spark.createDataFrame([], schema)
 
 
-def overwrite_partitions(rows: DataFrame, table: str, *partition_columns: str) -> None:
+def overwrite_partitions(rows: DataFrame, table: str, *partition_columns: str, grouped: bool = False) -> None:
     """Replace exactly the partitions that `rows` has rows for.
 
     A `rebalance` before the write keeps file sizes even when one partition holds most rows.
+    Rows that come as the partitions' own files hold them are `grouped` and need none.
     """
-    rows.hint("rebalance", *partition_columns).write.mode("overwrite").option(
+    rows = rows if grouped else rows.hint("rebalance", *partition_columns)
+    rows.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy(*partition_columns).parquet(table)
 
 

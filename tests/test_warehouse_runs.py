@@ -4,9 +4,11 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
+from reelhouse.plans import erasure
 from reelhouse.plans.erasure import HOUSEHOLD_FEEDS, erase_deleted_households
 from reelhouse.plans.erasure_sql import HOUSEHOLD_ERASURE_SQL
 from reelhouse.settings import Settings
@@ -57,6 +59,23 @@ def test_who_is_erased(spark, scratch_dir):
     assert report == {("households", "t1"): (6, 1, 5), ("households", "t2"): (1, 0, 1), ("device_inventory", "t1"): (3, 1, 2)}
 
 
+@pytest.mark.parametrize("most, files", [(1, 2), (0, 1)])
+def test_files_are_written_again_as_they_lie(spark, scratch_dir, monkeypatch, most, files):
+    from reelhouse.schemas import schema_of
+
+    # Made-up devices of two households, one of them deleted, in two files of one partition.
+    monkeypatch.setattr(erasure, "SENT_HOUSEHOLDS", most)
+    for feed in HOUSEHOLD_FEEDS:
+        table = spark.createDataFrame([_change("H1", "DELETED", "2021-05-01")] if feed == "households" else [], schema_of(feed))
+        if feed == "device_inventory":
+            known = {"household_id": F.concat(F.lit("H"), F.col("id") % 2), "brandid": F.lit("t1"), "daydate": F.lit(20220102)}
+            table = spark.range(0, 4, numPartitions=2).select(*(known.get(c, F.lit(None)).cast(t).alias(c) for c, t in table.dtypes))
+        table.write.partitionBy("brandid", "daydate").parquet(f"{scratch_dir}/{feed}")
+    report = {(r["feed"], r["brandid"]): tuple(r)[2:] for r in erase_deleted_households(spark, scratch_dir).collect()}
+    assert report == {("households", "t1"): (1, 0, 1), ("device_inventory", "t1"): (4, 2, 2)}
+    assert len(_files(spark, f"{scratch_dir}/device_inventory")) == files
+
+
 def test_warehouse_build_from_text_over_a_stale_store(spark, odd_folder, scratch_dir):
     feeds, exports, store = Feeds(spark, odd_folder), f"{scratch_dir}/exports", f"{scratch_dir}/store"
     for feed in ("playback_sessions", "entitlements", "entitlement_cancellations", "households", "transactions"):
