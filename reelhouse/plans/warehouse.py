@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.plans.refresh import day_key, history_horizon
+from reelhouse.session import side_by_side
 from reelhouse.sources.sinks import partition_manifest, replace_rows
 
 #: Its day is when a title became available, not when something happened, so no history limit applies.
@@ -23,12 +24,13 @@ def store_tables(tables: dict[str, DataFrame], store: str, end: dt.date, months:
     days from there to `end` are replaced, else all; partitions that a table no longer yields
     are emptied.
     """
-    found = []
-    for name, rows in tables.items():
+    def store_table(name: str) -> DataFrame:
+        rows = tables[name]
         if name in UNLIMITED:
             stored = replace_rows(rows, f"{store}/{name}", tenant)
         else:
             days = () if start is None else (day_key(start), day_key(end))
             stored = replace_rows(history_horizon(rows, end, months), f"{store}/{name}", tenant, *days)
-        found.append(partition_manifest(stored).select(F.lit(name).alias("table_name"), "brandid", "daydate", "rows"))
-    return reduce(DataFrame.unionByName, found)
+        return partition_manifest(stored).select(F.lit(name).alias("table_name"), "brandid", "daydate", "rows")
+
+    return reduce(DataFrame.unionByName, side_by_side(next(iter(tables.values())).sparkSession, store_table, tables))

@@ -11,7 +11,9 @@ from reelhouse import jobs
 from reelhouse.plans import erasure
 from reelhouse.plans.erasure import HOUSEHOLD_FEEDS, erase_deleted_households
 from reelhouse.plans.erasure_sql import HOUSEHOLD_ERASURE_SQL
+from reelhouse.schemas import schema_of
 from reelhouse.settings import Settings
+from reelhouse.sources import feeds as scans
 from reelhouse.sources.csv import write_csv
 from reelhouse.sources.feeds import Feeds
 from reelhouse.sources.sinks import replace_rows
@@ -47,8 +49,6 @@ def test_who_is_erased(spark, scratch_dir):
             _change("H1", "CREATED", "2021-01-01", "t2"), _change("NA", "DELETED", "2021-05-01"), _change("H3", "DELETED", "NA")]
     feeds = Feeds(spark, scratch_dir)
     for feed in HOUSEHOLD_FEEDS:
-        from reelhouse.schemas import schema_of
-
         table = spark.createDataFrame(rows if feed == "households" else [], schema_of(feed))
         if feed == "device_inventory":
             household = F.explode(F.array(*map(F.lit, ("H1", "H2", "NA"))))
@@ -61,8 +61,6 @@ def test_who_is_erased(spark, scratch_dir):
 
 @pytest.mark.parametrize("most, files", [(1, 2), (0, 1)])
 def test_files_are_written_again_as_they_lie(spark, scratch_dir, monkeypatch, most, files):
-    from reelhouse.schemas import schema_of
-
     # Made-up devices of two households, one of them deleted, in two files of one partition.
     monkeypatch.setattr(erasure, "SENT_HOUSEHOLDS", most)
     for feed in HOUSEHOLD_FEEDS:
@@ -76,6 +74,17 @@ def test_files_are_written_again_as_they_lie(spark, scratch_dir, monkeypatch, mo
     assert len(_files(spark, f"{scratch_dir}/device_inventory")) == files
 
 
+def test_text_exports_are_parsed_once(spark, scratch_dir, monkeypatch):
+    parsed, read = Counter(), scans.read_csv
+    monkeypatch.setattr(scans, "read_csv", lambda spark, path, *options: parsed.update([os.path.basename(path)]) or read(spark, path, *options))
+    text = ("playback_sessions", "entitlements", "entitlement_cancellations", "households", "transactions")
+    for feed in text:
+        write_csv(spark.createDataFrame([], schema_of(feed)), f"{scratch_dir}/{feed}.csv")
+    spark.createDataFrame([], schema_of("catalogue_assets")).write.json(f"{scratch_dir}/catalogue_assets.json")
+    assert jobs.warehouse_build(spark, scratch_dir, Settings(export_format="csv", multi_line=True)).count() == 0
+    assert parsed == {f"{feed}.csv": 1 for feed in text}
+
+
 def test_warehouse_build_from_text_over_a_stale_store(spark, odd_folder, scratch_dir):
     feeds, exports, store = Feeds(spark, odd_folder), f"{scratch_dir}/exports", f"{scratch_dir}/store"
     for feed in ("playback_sessions", "entitlements", "entitlement_cancellations", "households", "transactions"):
