complete_viewings: shuffle each player event once

Symptom: The job wrote 639 MB of shuffle data for 90 MB of exports, most of it player events.
Evidence: Events were shuffled whole to drop repeated rows, then again for two windows and two joins that carry values over midnight; days with nothing to carry were joined too.
Fix: Events are reduced to one row per run within their day, and only runs at a day's edge are ordered across days, without joins. Repeated events move no session, so they are no longer looked for, and only days with a carried value are joined to find overlaps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1460 -> 885 s, shuffle 6.78 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.80 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 6912 -> 4124 s, shuffle 42.16 -> 21.03 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 4.80 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 1416 -> 953 s, shuffle 7.16 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.79 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -90,7 +90,8 @@ def mark_overlapped(df: DataFrame, others: DataFrame, keys: Sequence[str], start
     ev = asked.unionByName(given, allowMissingColumns=True).withColumn("__slice", F.to_date("__at"))
     days = ev.groupBy(*keys, "__slice").agg(F.max("__reach").alias("__reach"))
     earlier = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*keys, "__slice", F.max("__reach").over(earlier).alias("__carried"))
+    # Most days have no earlier one that carries anything in, and need not be joined.
+    days = days.select(*keys, "__slice", F.max("__reach").over(earlier).alias("__carried")).where("__carried is not null")
     so_far = Window.partitionBy(*keys, "__slice").orderBy("__at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("__latest", F.max("__reach").over(so_far)).where("__asked")
     reach = F.greatest("__latest", "__carried")

@@ -13,8 +13,11 @@ VIEWING = ["brandid", "household_id", "device_id", "media_id", "start_time", "en
 
 
 def logged_viewings(logs: DataFrame) -> DataFrame:
-    """Viewings that the player's events show: each lasts from its first event to its last."""
-    events = logs.where("household_id <> 'NA'").distinct().withColumn("event_time", parse_timestamp("event_timestamp"))
+    """Viewings that the player's events show: each lasts from its first event to its last.
+
+    Repeated events move neither, so they need not be found.
+    """
+    events = logs.where("household_id <> 'NA'").withColumn("event_time", parse_timestamp("event_timestamp"))
     found = sessions_from_events(events.where("event_time is not null"))
     return found.withColumnsRenamed({"session_start": "start_time", "session_end": "end_time"}).select(*VIEWING)
 
