warehouse_build: work out the session facts once

Symptom: The run read the sessions and plans twice for its two viewing tables, and joined and de-duplicated them twice.
Evidence: The plans of fact_playbacks and playback_activity each held the same scans, join and distinct; over ten times sf0.1 the run read 12,926,952 rows and wrote 401 MB of shuffle data.
Fix: The session facts of the run's days are stored once below the checkpoint folder, and both tables are built from that copy.
Effect: at 1 GB of input CPU 2987 -> 2633 s, shuffle 3.97 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 7.51 GB, longest task 36 -> 46 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 12210 -> 9575 s, shuffle 26.03 -> 20.95 GB, spill 0.00 -> 0.00 GB, read 48.52 -> 45.39 GB, longest task 87 -> 84 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2880 -> 2678 s, shuffle 3.92 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 7.49 GB, longest task 35 -> 43 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -75,12 +75,12 @@ def _viewing_inputs(spark: SparkSession, folder: str, settings: Settings) -> tup
     return f.playback_sessions, f.entitlements, cat.latest_catalogue(assets, settings)
 
 
-def fact_playbacks(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return viewing.fact_playbacks(*_viewing_inputs(spark, folder, settings), settings)
+def fact_playbacks(spark: SparkSession, folder: str, settings: Settings = DEFAULT, facts: DataFrame | None = None) -> DataFrame:
+    return viewing.fact_playbacks(*_viewing_inputs(spark, folder, settings), settings, facts)
 
 
-def playback_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return viewing.playback_activity(*_viewing_inputs(spark, folder, settings), settings)
+def playback_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULT, facts: DataFrame | None = None) -> DataFrame:
+    return viewing.playback_activity(*_viewing_inputs(spark, folder, settings), settings, facts)
 
 
 def series_activity(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -558,6 +558,15 @@ def _parsed_once(spark: SparkSession, folder: str, settings: Settings) -> tuple[
     return copy, replace(settings, export_format="parquet")
 
 
+def _stored_session_facts(spark: SparkSession, folder: str, settings: Settings, end: dt.date, months: int,
+                          start: dt.date | None) -> DataFrame:
+    """The run's days of the session facts, from which both viewing tables are built."""
+    f, path = _feeds(spark, folder, settings), scratch_path(spark, "session-facts")
+    facts = viewing.session_facts(viewing.sessions_with_plans(f.playback_sessions, f.entitlements, settings), settings)
+    warehouse.days_of_run(facts, end, months, start).write.parquet(path)
+    return spark.read.schema(facts.schema).parquet(path)
+
+
 def warehouse_build(spark: SparkSession, folder: str, settings: Settings = DEFAULT, target: str | None = None,
                     end: dt.date | None = None, months: int = 24, start: dt.date | None = None) -> DataFrame:
     """Build the five warehouse tables from one folder of exports and store them below `target`.
@@ -568,8 +577,9 @@ def warehouse_build(spark: SparkSession, folder: str, settings: Settings = DEFAU
     folder, settings = _parsed_once(spark, folder, settings)
     if end is None:
         end = subscriptions.export_day_span(_feeds(spark, folder, settings).playback_sessions)[1]
-    jobs = (fact_catalogue, fact_playbacks, playback_activity, fact_billing, fact_useractivity)
-    tables = {job.__name__: job(spark, folder, settings) for job in jobs}
+    facts = _stored_session_facts(spark, folder, settings, end, months, start)
+    tables = {job.__name__: job(spark, folder, settings) for job in (fact_catalogue, fact_billing, fact_useractivity)}
+    tables |= {job.__name__: job(spark, folder, settings, facts) for job in (fact_playbacks, playback_activity)}
     return warehouse.store_tables(tables, target or scratch_path(spark, "warehouse"), end, months, settings.tenant, start)
 
 

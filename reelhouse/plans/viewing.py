@@ -147,18 +147,28 @@ def with_titles(rows: DataFrame, latest_catalogue: DataFrame, settings: Settings
 
 
 def fact_playbacks(
-    sessions: DataFrame, entitlements: DataFrame, latest_catalogue: DataFrame, settings: Settings = DEFAULT
+    sessions: DataFrame, entitlements: DataFrame, latest_catalogue: DataFrame, settings: Settings = DEFAULT,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per completed session and plan, with catalogue fields, codes and event-day keys."""
-    facts = session_facts(sessions_with_plans(sessions, entitlements, settings), settings)
+    """One row per completed session and plan, with catalogue fields, codes and event-day keys.
+
+    `facts` are the session facts, where a run has them stored; else they are worked out.
+    """
+    if facts is None:
+        facts = session_facts(sessions_with_plans(sessions, entitlements, settings), settings)
     return with_titles(facts, latest_catalogue, settings).select(*FACT_PLAYBACK_COLUMNS)
 
 
 def playback_activity(
-    sessions: DataFrame, entitlements: DataFrame, latest_catalogue: DataFrame, settings: Settings = DEFAULT
+    sessions: DataFrame, entitlements: DataFrame, latest_catalogue: DataFrame, settings: Settings = DEFAULT,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Hourly viewing time per household, device, plan and content, with catalogue fields."""
-    facts = session_facts(sessions_with_plans(sessions, entitlements, settings), settings)
+    """Hourly viewing time per household, device, plan and content, with catalogue fields.
+
+    `facts` are the session facts, where a run has them stored; else they are worked out.
+    """
+    if facts is None:
+        facts = session_facts(sessions_with_plans(sessions, entitlements, settings), settings)
     return with_titles(hourly_sums(facts), latest_catalogue, settings).select(*PLAYBACK_ACTIVITY_COLUMNS)
 
 

@@ -16,6 +16,12 @@ from reelhouse.sources.sinks import partition_manifest, replace_rows
 UNLIMITED = ("fact_catalogue",)
 
 
+def days_of_run(rows: DataFrame, end: dt.date, months: int, start: dt.date | None = None) -> DataFrame:
+    """Rows of the `months` before `end`, with `start` only those from there on."""
+    rows = history_horizon(rows, end, months)
+    return rows if start is None else rows.where(F.col("daydate") >= day_key(start))
+
+
 def store_tables(tables: dict[str, DataFrame], store: str, end: dt.date, months: int, tenant: str | None = None,
                  start: dt.date | None = None) -> DataFrame:
     """Store each table below `store` and return its rows per tenant and day, as read back.
@@ -30,7 +36,7 @@ def store_tables(tables: dict[str, DataFrame], store: str, end: dt.date, months:
             stored = replace_rows(rows, f"{store}/{name}", tenant)
         else:
             days = () if start is None else (day_key(start), day_key(end))
-            stored = replace_rows(history_horizon(rows, end, months), f"{store}/{name}", tenant, *days)
+            stored = replace_rows(days_of_run(rows, end, months, start), f"{store}/{name}", tenant, *days)
         return partition_manifest(stored).select(F.lit(name).alias("table_name"), "brandid", "daydate", "rows")
 
     return reduce(DataFrame.unionByName, side_by_side(next(iter(tables.values())).sparkSession, store_table, tables))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
-from reelhouse.plans import erasure
+from reelhouse.plans import erasure, viewing
 from reelhouse.plans.erasure import HOUSEHOLD_FEEDS, erase_deleted_households
 from reelhouse.plans.erasure_sql import HOUSEHOLD_ERASURE_SQL
 from reelhouse.schemas import schema_of
@@ -85,6 +85,19 @@ def test_text_exports_are_parsed_once(spark, scratch_dir, monkeypatch):
     assert parsed == {f"{feed}.csv": 1 for feed in text}
 
 
+def test_session_facts_are_worked_out_once(spark, odd_folder, scratch_dir, monkeypatch):
+    built, facts = [], viewing.session_facts
+    monkeypatch.setattr(viewing, "session_facts", lambda *given: built.append(facts(*given)) or built[-1])
+    first = dt.date(2022, 3, 1)
+    jobs.warehouse_build(spark, odd_folder, target=scratch_dir, start=first)
+    assert len(built) == 1
+    last = Feeds(spark, odd_folder).playback_sessions.agg(F.max("daydate")).first()[0]
+    for name in ("fact_playbacks", "playback_activity"):
+        want = getattr(jobs, name)(spark, odd_folder).where(F.col("daydate").between(20220301, last))
+        got = spark.read.schema(want.schema).parquet(f"{scratch_dir}/{name}").select(*want.columns)
+        assert want.count() and not want.exceptAll(got).count() and not got.exceptAll(want).count()
+
+
 def test_warehouse_build_from_text_over_a_stale_store(spark, odd_folder, scratch_dir):
     feeds, exports, store = Feeds(spark, odd_folder), f"{scratch_dir}/exports", f"{scratch_dir}/store"
     for feed in ("playback_sessions", "entitlements", "entitlement_cancellations", "households", "transactions"):
